@@ -174,3 +174,5 @@ STATION_MODE_DEPARTURES_SQL = with_journeys(
     """SELECT StartStn AS station, mode, CAST(count(*) AS BIGINT) AS departures
 FROM rail WHERE StartStn IS NOT NULL GROUP BY ALL"""
 )
+
+STREAM_STATION_TOTALS_SQL = with_journeys("SELECT station, total_departures, total_arrivals, total_demand FROM st")

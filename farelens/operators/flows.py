@@ -38,6 +38,18 @@ def od_matrix(rail: DataFrame) -> DataFrame:
     )
 
 
+def journey_pairs(rail: DataFrame) -> DataFrame:
+    """Complete rail journeys in matrix shape, one row each with ``count`` 1.
+
+    Corridor figures built from this skip the intermediate matrix shuffle:
+    rows go straight into the unordered-pair aggregate, whose partial
+    aggregation combines them map-side.
+    """
+    return rail.filter(F.col("StartStn").isNotNull() & F.col("EndStation").isNotNull()).select(
+        "StartStn", "EndStation", "mode", "period", F.lit(1).cast("long").alias("count")
+    )
+
+
 def od_pair_totals(od: DataFrame) -> DataFrame:
     """The matrix rolled up to directed pairs."""
     return od.groupBy(*PAIR).agg(F.sum("count").cast("long").alias("count"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.schema import AM_PEAK, PM_PEAK, RAIL_MODES, count_column, share_column
+from farelens.session import checkpointed
 
 STATION_FEATURE_COLUMNS: tuple[str, ...] = (
     "station",
@@ -67,8 +68,12 @@ def _sum_if(cond: Column, value: str = "count") -> Column:
 
 
 def station_counts(base: DataFrame) -> DataFrame:
-    """Per station: totals, peak counts and departures per rail mode."""
-    ends = station_ends(base).filter(F.col("station").isNotNull())
+    """Per station: totals, peak counts, departures per rail mode and first departing mode.
+
+    The null station is kept as a group of its own, so the minimum of
+    ``first_mode`` over all groups is the first mode of every journey.
+    """
+    ends = station_ends(base)
     dep, arr = F.col("is_dep"), ~F.col("is_dep")
     am, pm = F.col("period") == AM_PEAK, F.col("period") == PM_PEAK
     aggs = [
@@ -80,6 +85,7 @@ def station_counts(base: DataFrame) -> DataFrame:
         _sum_if(arr & pm).alias("pm_peak_arrivals"),
     ]
     aggs += [_sum_if(dep & (F.col("mode") == m)).alias(count_column(m)) for m in RAIL_MODES]
+    aggs.append(F.min(F.when(dep, F.col("mode"))).alias("first_mode"))
     return ends.groupBy("station").agg(*aggs)
 
 
@@ -89,13 +95,16 @@ def station_features(rail: DataFrame, no_departures: Column | None = None) -> Da
     ``dominant_mode`` is the mode with most departures, ties to the
     alphabetically first; a station without departures gets
     ``no_departures``, by default the alphabetically first mode among all rail
-    journeys (a scalar subquery over the same base aggregate, whose exchange
-    Spark reuses).
+    journeys. That fallback needs one figure over the whole table, so the
+    per-station counts (one row per station) are checkpointed first and the
+    figure is a scalar subquery over the checkpoint: the journeys are
+    scanned once.
     """
     base = rail_od_base(rail)
-    counts = station_counts(base)
+    counts = checkpointed(station_counts(base))
     if no_departures is None:
-        no_departures = base.select(F.min("mode")).scalar()
+        no_departures = counts.select(F.min("first_mode")).scalar()
+    counts = counts.filter(F.col("station").isNotNull())
     dep = F.col("total_departures")
     demand = F.col("total_arrivals") + dep
     n = {m: F.col(count_column(m)) for m in RAIL_MODES}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import temporal as t
 from farelens.plans.common import clean, with_journeys
-from farelens.session import new_run_dir
+from farelens.session import checkpointed, new_run_dir
 from farelens.sources.journeys import write_stage
 
 
@@ -18,7 +18,7 @@ def weekday_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 def stacked_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running totals per hour and per weekday across the chart groups, with the peak hour."""
     c = clean(spark, source_dir)
-    return t.stacked_demand(t.hourly_demand(c), t.weekday_demand(c))
+    return t.stacked_demand(checkpointed(t.hourly_demand(c)), t.weekday_demand(c))
 
 
 def mode_period_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,6 +36,8 @@ def clean_demand_report(spark: SparkSession, source_dir: str, out_dir: str | Non
     weekday = t.weekday_demand(c)
     out = out_dir or new_run_dir(spark, "clean_demand")
     write_stage(weekday.coalesce(1), f"{out}/weekday_demand")
+    write_stage(hourly.coalesce(1), f"{out}/hourly_demand")
+    hourly = c.sparkSession.read.parquet(f"{out}/hourly_demand")
     write_stage(t.stacked_demand(hourly, weekday).coalesce(1), f"{out}/stacked_demand")
     write_stage(t.network_sizes(c).coalesce(1), f"{out}/network_sizes")
     return hourly

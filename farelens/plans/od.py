@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import flows as f
 from farelens.plans.common import od, rail, with_journeys
-from farelens.session import new_run_dir
+from farelens.session import checkpointed, new_run_dir
 from farelens.sources.journeys import write_stage
 
 
@@ -37,22 +37,22 @@ def top_pairs_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pair_reverse_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each directed pair with its reverse count, total and imbalance."""
-    return f.pair_reverse_flows(od(spark, source_dir))
+    return f.pair_reverse_flows(f.journey_pairs(rail(spark, source_dir)))
 
 
 def corridors(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per corridor, in its dominant direction."""
-    return f.corridors(od(spark, source_dir))
+    return f.corridors(f.journey_pairs(rail(spark, source_dir)))
 
 
 def top_imbalanced_corridors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 most lopsided corridors with at least 100 journeys."""
-    return f.top_imbalanced_corridors(f.corridors(od(spark, source_dir)))
+    return f.top_imbalanced_corridors(f.corridors(f.journey_pairs(rail(spark, source_dir))))
 
 
 def od_top_grid(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Top-20 origins × top-20 destinations, zero-filled."""
-    return f.od_top_grid(od(spark, source_dir))
+    """Top-20 origins × top-20 destinations, zero-filled (from the checkpointed matrix)."""
+    return f.od_top_grid(checkpointed(od(spark, source_dir)))
 
 
 def top_od_endpoints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,12 +67,12 @@ def od_pair_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def corridor_period_imbalance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 most imbalanced corridors within each peak."""
-    return f.corridor_period_imbalance(od(spark, source_dir))
+    return f.corridor_period_imbalance(f.journey_pairs(rail(spark, source_dir)))
 
 
 def corridor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Highest-demand and most imbalanced corridors, one table."""
-    return f.corridor_summary(f.corridors(od(spark, source_dir)))
+    return f.corridor_summary(f.corridors(f.journey_pairs(rail(spark, source_dir))))
 
 
 def build_od_report(od_df: DataFrame, out_dir: str) -> str:

@@ -83,3 +83,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def checkpointed(df):
+    """Materialise a small derived table with a reliable checkpoint in the shared folder.
+
+    Used where a plan needs a scalar or a list taken from a derived table
+    (station aggregate, OD matrix): Spark plans a scalar subquery separately,
+    so without this the subquery would scan the journeys a second time. The
+    checkpoint also cuts the lineage, so a lost executor recomputes nothing
+    upstream of it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,6 +11,7 @@ blocks on an equi-key, so no cartesian product is ever planned.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.sql import Column, DataFrame, Window
@@ -74,7 +75,7 @@ def kmeans_fit(points: DataFrame, k: int = 4, seed: int = 42, cols: Sequence[str
         mean = [float(v) for v in points.agg(*[F.avg(c) for c in cols]).first()]
         return assign(points, [mean], cols), [mean]
     data = assemble(points, cols)
-    model = KMeans(k=k_eff, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(data)
+    model = KMeans(k=k_eff, seed=seed, maxIter=50, tol=1e-4, featuresCol="features").fit(data)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     return lloyd_refine(points, centers, cols)
 
@@ -95,9 +96,9 @@ def kmeans_stations(points: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
 
 def bisecting_stations(points: DataFrame, k: int = 4, seed: int = 42, cols: Sequence[str] = Z) -> DataFrame:
     """Divisive hierarchical clustering (bisecting k-means), numbered by demand."""
-    k_eff = max(1, min(k, _distinct_points(points, cols)))
+    k_eff = max(2, min(k, _distinct_points(points, cols)))
     data = assemble(points, cols)
-    model = BisectingKMeans(k=max(k_eff, 2) if k_eff > 1 else 2, seed=seed, featuresCol="features").fit(data)
+    model = BisectingKMeans(k=k_eff, seed=seed, featuresCol="features").fit(data)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = model.transform(data).drop("features").withColumnRenamed("prediction", "cluster")
     dist = F.sqrt(
@@ -108,18 +109,25 @@ def bisecting_stations(points: DataFrame, k: int = 4, seed: int = 42, cols: Sequ
     return number_by_demand(assigned.withColumn("distance", dist))
 
 
-def elbow_curve(points: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42) -> list[tuple[int, float]]:
-    """Inertia (sum of squared distances to own centroid) of a fitted partition per k."""
-    out = []
+def elbow_curve(
+    points: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42, parallel: int = 4
+) -> list[tuple[int, float]]:
+    """Inertia (sum of squared distances to own centroid) of a fitted partition per k.
+
+    The fits are independent and seeded, so they run as concurrent Spark jobs
+    from a small thread pool; the result does not depend on their order.
+    """
     n_distinct = _distinct_points(points, Z)
-    for k in ks:
+
+    def inertia(k: int) -> tuple[int, float]:
         if n_distinct < k:
-            out.append((int(k), 0.0))
-            continue
+            return int(k), 0.0
         assigned, _ = kmeans_fit(points, k, seed)
-        inertia = assigned.agg(F.sum(F.col("distance") ** 2)).first()[0]
-        out.append((int(k), float(inertia or 0.0)))
-    return out
+        value = assigned.agg(F.sum(F.col("distance") ** 2)).first()[0]
+        return int(k), float(value or 0.0)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(inertia, list(ks)))
 
 
 def centroids(assigned: DataFrame, cols: Sequence[str] = Z) -> DataFrame:

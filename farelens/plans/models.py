@@ -113,7 +113,7 @@ def forest_frame(inputs: ModelInputs, model) -> DataFrame:
     )
 
 
-def _test_metrics(named: dict[str, DataFrame], label: str) -> DataFrame:
+def holdout_metrics(named: dict[str, DataFrame], label: str) -> DataFrame:
     parts = [df.select(F.lit(name).alias(label), "actual", "predicted") for name, df in named.items()]
     union = parts[0]
     for p in parts[1:]:
@@ -157,7 +157,7 @@ def ols_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 def baseline_metrics(inputs: ModelInputs, out_dir: str | None = None) -> DataFrame:
     """RMSE and R² of the mean predictor and OLS on the test stations; optionally written."""
     fit = fit_ols(inputs)
-    metrics = _test_metrics(
+    metrics = holdout_metrics(
         {MEAN_BASELINE: mean_predictions(inputs), OLS_BASELINE: fit.predictions.filter(F.col("split") == "test")},
         "baseline",
     )
@@ -186,7 +186,7 @@ def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = model_inputs(spark, source_dir)
     fit = fit_ols(inputs)
     forest = forest_frame(inputs, forest_fit(inputs))
-    return _test_metrics(
+    return holdout_metrics(
         {
             MEAN_BASELINE: mean_predictions(inputs),
             OLS_BASELINE: fit.predictions.filter(F.col("split") == "test"),

@@ -13,7 +13,17 @@ from farelens.operators import flows as fl
 from farelens.operators import regression as rg
 from farelens.operators import segmentation as sg
 from farelens.plans.common import od
-from farelens.plans.models import ModelInputs, model_inputs
+from farelens.plans.models import (
+    FOREST_MODEL,
+    MEAN_BASELINE,
+    OLS_BASELINE,
+    ModelInputs,
+    fit_ols,
+    forest_frame,
+    mean_predictions,
+    model_inputs,
+    holdout_metrics,
+)
 from farelens.session import new_run_dir
 from farelens.sources.journeys import write_stage
 
@@ -185,8 +195,6 @@ def archetype_segmentation_run(spark: SparkSession, source_dir: str, out_dir: st
 
 def demand_explanation_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forest, comparison with baselines, per-station and per-cluster contributions; returns the comparison."""
-    from farelens.plans.models import FOREST_MODEL, MEAN_BASELINE, OLS_BASELINE, _test_metrics, fit_ols, forest_frame, mean_predictions
-
     out = out_dir or new_run_dir(spark, "explanation")
     seg = segment(spark, source_dir)
     shap, model = shap_of(seg)
@@ -195,7 +203,7 @@ def demand_explanation_run(spark: SparkSession, source_dir: str, out_dir: str |
     write_stage(ex.cluster_shap(shap_w, seg.clusters).coalesce(1), f"{out}/cluster_shap")
     write_stage(ex.demand_drivers(shap_w).coalesce(1), f"{out}/demand_drivers")
     inputs = seg.inputs
-    comparison = _test_metrics(
+    comparison = holdout_metrics(
         {
             MEAN_BASELINE: mean_predictions(inputs),
             OLS_BASELINE: fit_ols(inputs).predictions.filter(F.col("split") == "test"),

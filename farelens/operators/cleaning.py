@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.modes import chart_group, classify_mode_expr
 from farelens.functions.time import journey_hour_expr, period_expr
-from farelens.schema import BUS, CLEANING_RULES, RAW_NAMES
+from farelens.schema import BUS, CHART_KEEP, CLEANING_RULES, RAW_NAMES
 
 RULE_NAMES: tuple[str, ...] = tuple(name for name, _, _ in CLEANING_RULES)
 
@@ -45,11 +45,19 @@ def drop_incomplete(raw: DataFrame, rules: Sequence[str] = RULE_NAMES) -> DataFr
     return raw.filter(~incomplete_expr(rules))
 
 
+def journey_hour(df: DataFrame, wrap_bus: bool = False) -> DataFrame:
+    """Add ``journey_hour``: boarding hour for bus, exit hour (mod 24) for rail."""
+    return df.withColumn("journey_hour", journey_hour_expr(wrap_bus=wrap_bus))
+
+
+def label_period(df: DataFrame) -> DataFrame:
+    """Add ``period`` (AM peak, PM peak, Night or Off-peak) from ``journey_hour``."""
+    return df.withColumn("period", period_expr())
+
+
 def label_time(df: DataFrame, wrap_bus: bool = False) -> DataFrame:
     """Add ``journey_hour`` and ``period`` to classified journeys."""
-    return df.withColumn("journey_hour", journey_hour_expr(wrap_bus=wrap_bus)).withColumn(
-        "period", period_expr()
-    )
+    return label_period(journey_hour(df, wrap_bus=wrap_bus))
 
 
 def clean_journeys(raw: DataFrame, rules: Sequence[str] = RULE_NAMES, wrap_bus: bool = False) -> DataFrame:
@@ -76,9 +84,14 @@ def rail_journeys(raw: DataFrame) -> DataFrame:
     return clean_journeys(raw).filter(F.col("network") == "rail")
 
 
+def group_modes(clean: DataFrame, keep: Sequence[str] = CHART_KEEP) -> DataFrame:
+    """Add ``mode_chart``: a mode of ``keep`` stays, every other mode is ``Other rail``."""
+    return clean.withColumn("mode_chart", chart_group(keep=keep))
+
+
 def with_chart_group(clean: DataFrame) -> DataFrame:
     """Add ``mode_chart``: Bus, Underground or Other rail."""
-    return clean.withColumn("mode_chart", chart_group())
+    return group_modes(clean)
 
 
 def all_journeys(bus: DataFrame, rail: DataFrame) -> DataFrame:

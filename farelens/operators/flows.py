@@ -131,21 +131,23 @@ def _flow_row(origin: Column, dest: Column, count: Column, reverse: Column) -> C
     )
 
 
-def _with_balance(df: DataFrame) -> DataFrame:
+def pair_imbalance(flows: DataFrame) -> DataFrame:
+    """Add ``total`` (both directions) and ``imbalance`` (larger over smaller, null if one is 0)."""
     bigger = F.greatest("count", "reverse_count")
     smaller = F.least("count", "reverse_count")
-    return df.withColumn("total", (F.col("count") + F.col("reverse_count")).cast("long")).withColumn(
+    return flows.withColumn("total", (F.col("count") + F.col("reverse_count")).cast("long")).withColumn(
         "imbalance", F.try_divide(bigger, smaller).cast("double")
     )
 
 
-def pair_reverse_flows(od: DataFrame, *group: str) -> DataFrame:
-    """Each directed pair with its reverse count, two-way total and imbalance.
+def reverse_flows(pairs: DataFrame, *group: str) -> DataFrame:
+    """Each directed pair with the count of its reverse direction as ``reverse_count`` (0 if absent).
 
-    ``imbalance`` is the larger direction over the smaller, null for a one-way
-    pair; a self-pair is its own reverse (imbalance 1, total twice its count).
+    Built without a self-join: one group-by on the unordered pair, then each
+    observed direction is emitted again with the other direction's sum. A
+    self-pair is its own reverse.
     """
-    d = _directions(od, *group)
+    d = _directions(pairs, *group)
     self_pair = F.col("lo") == F.col("hi")
     rows = F.filter(
         F.array(
@@ -157,8 +159,17 @@ def pair_reverse_flows(od: DataFrame, *group: str) -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    out = d.select(*group, F.inline(rows))
-    return _with_balance(out).select(*group, *PAIR, "count", "reverse_count", "total", "imbalance")
+    return d.select(*group, F.inline(rows))
+
+
+def pair_reverse_flows(od: DataFrame, *group: str) -> DataFrame:
+    """Each directed pair with its reverse count, two-way total and imbalance.
+
+    ``imbalance`` is the larger direction over the smaller, null for a one-way
+    pair; a self-pair is its own reverse (imbalance 1, total twice its count).
+    """
+    out = pair_imbalance(reverse_flows(od, *group))
+    return out.select(*group, *PAIR, "count", "reverse_count", "total", "imbalance")
 
 
 def corridors(od: DataFrame, *group: str) -> DataFrame:
@@ -177,7 +188,7 @@ def corridors(od: DataFrame, *group: str) -> DataFrame:
         F.greatest("fwd", "bwd").alias("count"),
         F.when(self_pair, F.col("fwd")).otherwise(F.least("fwd", "bwd")).alias("reverse_count"),
     )
-    return _with_balance(out).select(*group, *PAIR, "count", "reverse_count", "total", "imbalance")
+    return pair_imbalance(out).select(*group, *PAIR, "count", "reverse_count", "total", "imbalance")
 
 
 def _imbalanced(cor: DataFrame, min_total: int) -> DataFrame:

@@ -139,6 +139,15 @@ def linear_prediction(intercept: float, beta: Sequence[float], columns: Sequence
     return expr
 
 
+def mean_baseline(train: DataFrame, test: DataFrame, target: str = TARGET, key: str = "station") -> DataFrame:
+    """Every test row predicted the training mean of ``target`` (``key, actual, predicted``).
+
+    The mean is a scalar subquery of one global aggregate over the training rows.
+    """
+    train_mean = train.select(F.avg(F.col(target).cast("double"))).scalar()
+    return test.select(key, F.col(target).cast("long").alias("actual"), train_mean.cast("double").alias("predicted"))
+
+
 def regression_metrics(predictions: DataFrame, group: str, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """Per ``group``: RMSE and R² with SST about that group's own mean.
 

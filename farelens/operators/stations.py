@@ -12,6 +12,7 @@ two small exchanges.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -89,6 +90,109 @@ def station_counts(base: DataFrame) -> DataFrame:
     return ends.groupBy("station").agg(*aggs)
 
 
+def _known(counts: DataFrame) -> DataFrame:
+    return counts.filter(F.col("station").isNotNull())
+
+
+def _mode_counts() -> dict[str, Column]:
+    return {m: F.col(count_column(m)) for m in RAIL_MODES}
+
+
+def demand_expr() -> Column:
+    """Departures plus arrivals of a station."""
+    return (F.col("total_departures") + F.col("total_arrivals")).cast("long")
+
+
+def peak_ratio_expr(demand: Column | None = None) -> Column:
+    """Share of demand that is AM-peak departures or PM-peak arrivals; null at zero demand."""
+    demand = demand_expr() if demand is None else demand
+    return F.try_divide(F.col("am_peak_departures") + F.col("pm_peak_arrivals"), demand).cast("double")
+
+
+def imbalance_ratio_expr(demand: Column | None = None) -> Column:
+    """(departures - arrivals) / demand, in [-1, 1]; positive is a net origin, null at zero demand."""
+    demand = demand_expr() if demand is None else demand
+    return F.try_divide(F.col("total_departures") - F.col("total_arrivals"), demand).cast("double")
+
+
+def mode_share_exprs(modes: Sequence[str] = RAIL_MODES) -> list[Column]:
+    """``mode_share_<mode>``: the mode's fraction of a station's departures, 0 without departures."""
+    n = _mode_counts()
+    dep = F.col("total_departures")
+    return [F.coalesce(F.try_divide(n[m], dep).cast("double"), F.lit(0.0)).alias(share_column(m)) for m in modes]
+
+
+def mode_diversity_expr() -> Column:
+    """Number of rail modes with at least one departure."""
+    return sum((c > 0).cast("int") for c in _mode_counts().values()).cast("int")
+
+
+def dominant_mode_expr(no_departures: Column) -> Column:
+    """Mode with most departures, ties to the alphabetically first; ``no_departures`` without any."""
+    n = _mode_counts()
+    best = F.array_min(F.array(*[F.struct((-n[m]).alias("neg"), F.lit(m).alias("mode")) for m in RAIL_MODES]))
+    return F.when(F.col("total_departures") > 0, best["mode"]).otherwise(no_departures)
+
+
+def _first_mode(counts: DataFrame) -> Column:
+    """Alphabetically first mode among all journeys, read from the per-station counts.
+
+    The counts keep the null station as a group, so every journey is seen.
+    The counts are one row per station, checkpointed by the caller, so this
+    scalar subquery reads the checkpoint instead of the journeys.
+    """
+    return counts.select(F.min("first_mode")).scalar()
+
+
+def station_totals(rail: DataFrame) -> DataFrame:
+    """Departures, arrivals and their sum per station, each side zero when the station has none."""
+    counts = _known(station_counts(rail_od_base(rail)))
+    return counts.select("station", "total_departures", "total_arrivals", demand_expr().alias("total_demand"))
+
+
+def station_peak_counts(rail: DataFrame) -> DataFrame:
+    """AM and PM peak departures and arrivals per station (period from the exit time), zero-filled."""
+    counts = _known(station_counts(rail_od_base(rail)))
+    return counts.select(
+        "station", "am_peak_departures", "am_peak_arrivals", "pm_peak_departures", "pm_peak_arrivals"
+    )
+
+
+def station_mode_counts(rail: DataFrame) -> DataFrame:
+    """Departures per station and rail mode, wide; all zero for an arrival-only station."""
+    counts = _known(station_counts(rail_od_base(rail)))
+    return counts.select("station", *[count_column(m) for m in RAIL_MODES])
+
+
+def station_mode_shares(rail: DataFrame, modes: Sequence[str] = RAIL_MODES) -> DataFrame:
+    """Share of each station's departures per mode of ``modes`` (a subset of the rail modes)."""
+    counts = _known(station_counts(rail_od_base(rail)))
+    return counts.select("station", *mode_share_exprs(modes))
+
+
+def station_mode_diversity(rail: DataFrame) -> DataFrame:
+    """Number of rail modes departing from each station."""
+    counts = _known(station_counts(rail_od_base(rail)))
+    return counts.select("station", mode_diversity_expr().alias("mode_diversity"))
+
+
+def station_dominant_mode(rail: DataFrame, no_departures: Column | None = None) -> DataFrame:
+    """Dominant departing mode per station; see ``station_features`` for the fallback."""
+    counts = checkpointed(station_counts(rail_od_base(rail)))
+    fallback = _first_mode(counts) if no_departures is None else no_departures
+    return _known(counts).select("station", dominant_mode_expr(fallback).alias("dominant_mode"))
+
+
+def station_peak_ratio(st: DataFrame) -> DataFrame:
+    """Add ``peak_ratio`` to a table of station totals and peak counts."""
+    return st.withColumn("peak_ratio", peak_ratio_expr(F.col("total_demand")))
+
+
+def station_imbalance_ratio(st: DataFrame) -> DataFrame:
+    """Add ``imbalance_ratio`` to a table of station totals."""
+    return st.withColumn("imbalance_ratio", imbalance_ratio_expr(F.col("total_demand")))
+
+
 def station_features(rail: DataFrame, no_departures: Column | None = None) -> DataFrame:
     """One row of structural demand features per rail station.
 
@@ -100,37 +204,22 @@ def station_features(rail: DataFrame, no_departures: Column | None = None) -> Da
     figure is a scalar subquery over the checkpoint: the journeys are
     scanned once.
     """
-    base = rail_od_base(rail)
-    counts = checkpointed(station_counts(base))
-    if no_departures is None:
-        no_departures = counts.select(F.min("first_mode")).scalar()
-    counts = counts.filter(F.col("station").isNotNull())
-    dep = F.col("total_departures")
-    demand = F.col("total_arrivals") + dep
-    n = {m: F.col(count_column(m)) for m in RAIL_MODES}
-    ranked = F.array_min(
-        F.array(*[F.struct((-n[m]).alias("neg"), F.lit(m).alias("mode")) for m in RAIL_MODES])
-    )
-    diversity = sum((n[m] > 0).cast("int") for m in RAIL_MODES)
-    return counts.select(
+    counts = checkpointed(station_counts(rail_od_base(rail)))
+    fallback = _first_mode(counts) if no_departures is None else no_departures
+    return _known(counts).select(
         "station",
         "total_departures",
         "total_arrivals",
-        demand.cast("long").alias("total_demand"),
+        demand_expr().alias("total_demand"),
         "am_peak_departures",
         "am_peak_arrivals",
         "pm_peak_departures",
         "pm_peak_arrivals",
-        F.try_divide(F.col("am_peak_departures") + F.col("pm_peak_arrivals"), demand)
-        .cast("double")
-        .alias("peak_ratio"),
-        F.try_divide(dep - F.col("total_arrivals"), demand).cast("double").alias("imbalance_ratio"),
-        *[
-            F.coalesce(F.try_divide(n[m], dep).cast("double"), F.lit(0.0)).alias(share_column(m))
-            for m in RAIL_MODES
-        ],
-        diversity.cast("int").alias("mode_diversity"),
-        F.when(dep > 0, ranked["mode"]).otherwise(no_departures).alias("dominant_mode"),
+        peak_ratio_expr().alias("peak_ratio"),
+        imbalance_ratio_expr().alias("imbalance_ratio"),
+        *mode_share_exprs(),
+        mode_diversity_expr().alias("mode_diversity"),
+        dominant_mode_expr(fallback).alias("dominant_mode"),
     )
 
 
@@ -216,17 +305,19 @@ def active_station_demand(st: DataFrame, min_demand: int = 200, lo: float = 20.0
 
     ``scaled_demand`` is null when every active station has the same demand.
     """
-    active = active_stations(st, min_demand)
+    active = rescale_demand(active_stations(st, min_demand), lo, hi)
+    return active.select("station", "total_demand", "am_peak_departures", "pm_peak_arrivals", "scaled_demand")
+
+
+def rescale_demand(active: DataFrame, lo: float = 20.0, hi: float = 600.0) -> DataFrame:
+    """Add ``scaled_demand``: demand min-max scaled to ``[lo, hi]``, null when all demands are equal.
+
+    The minimum and maximum are scalar subqueries of one global aggregate.
+    """
     bounds = active.agg(F.min("total_demand").alias("least"), F.max("total_demand").alias("most"))
     m, mx = bounds.select("least").scalar(), bounds.select("most").scalar()
     scaled = F.lit(lo) + F.try_divide(F.col("total_demand") - m, (mx - m).cast("double")) * F.lit(hi - lo)
-    return active.select(
-        "station",
-        "total_demand",
-        "am_peak_departures",
-        "pm_peak_arrivals",
-        scaled.cast("double").alias("scaled_demand"),
-    )
+    return active.withColumn("scaled_demand", scaled.cast("double"))
 
 
 def ranked(df: DataFrame, n: int, order: list[Column], partition: list[str] | None = None) -> DataFrame:

@@ -79,10 +79,7 @@ def fit_ols(inputs: ModelInputs) -> OlsFit:
 
 def mean_predictions(inputs: ModelInputs) -> DataFrame:
     """Every test station predicted the training mean demand."""
-    train_mean = inputs.train.select(F.avg(F.col(TARGET).cast("double"))).scalar()
-    return inputs.test.select(
-        "station", F.col(TARGET).cast("long").alias("actual"), train_mean.cast("double").alias("predicted")
-    )
+    return rg.mean_baseline(inputs.train, inputs.test)
 
 
 def coefficients_frame(spark: SparkSession, beta: list[float]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import stations as s
 from farelens.plans.common import rail, station_register, stations, with_journeys
+from farelens.schema import RAIL_MODES, count_column, share_column
 from farelens.session import new_run_dir
 from farelens.sources.journeys import write_stage
 
@@ -78,6 +79,36 @@ def top_station_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return s.top_station_balance(s.top_station_flows(stations(spark, source_dir)))
 
 
+def station_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures, arrivals and demand per rail station."""
+    return s.station_totals(rail(spark, source_dir))
+
+
+def station_peak_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """AM and PM peak departures and arrivals per rail station."""
+    return s.station_peak_counts(rail(spark, source_dir))
+
+
+def station_mode_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures per rail station and mode, one column per mode."""
+    return s.station_mode_counts(rail(spark, source_dir))
+
+
+def station_mode_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each station's departures per rail mode."""
+    return s.station_mode_shares(rail(spark, source_dir))
+
+
+def station_mode_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of rail modes departing from each station."""
+    return s.station_mode_diversity(rail(spark, source_dir))
+
+
+def station_dominant_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dominant departing mode per rail station."""
+    return s.station_dominant_mode(rail(spark, source_dir))
+
+
 def station_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Departures and arrivals per station and hour."""
     return s.station_hourly_profile(rail(spark, source_dir))
@@ -176,3 +207,23 @@ FROM rail WHERE StartStn IS NOT NULL GROUP BY ALL"""
 )
 
 STREAM_STATION_TOTALS_SQL = with_journeys("SELECT station, total_departures, total_arrivals, total_demand FROM st")
+
+STATION_TOTALS_SQL = with_journeys("SELECT station, total_departures, total_arrivals, total_demand FROM st")
+
+STATION_PEAK_COUNTS_SQL = with_journeys(
+    "SELECT station, am_peak_departures, am_peak_arrivals, pm_peak_departures, pm_peak_arrivals FROM st"
+)
+
+STATION_MODE_COUNTS_SQL = with_journeys(
+    """, e AS (SELECT StartStn AS station, mode FROM rail WHERE StartStn IS NOT NULL
+           UNION ALL SELECT EndStation, NULL FROM rail WHERE EndStation IS NOT NULL)
+SELECT station, """
+    + ", ".join(f"CAST(count(*) FILTER (WHERE mode = '{m}') AS BIGINT) AS {count_column(m)}" for m in RAIL_MODES)
+    + " FROM e GROUP BY station"
+)
+
+STATION_MODE_SHARES_SQL = with_journeys("SELECT station, " + ", ".join(share_column(m) for m in RAIL_MODES) + " FROM st")
+
+STATION_MODE_DIVERSITY_SQL = with_journeys("SELECT station, mode_diversity FROM st")
+
+STATION_DOMINANT_MODE_SQL = with_journeys("SELECT station, dominant_mode FROM st")

@@ -39,6 +39,12 @@ CASES = {
     "corridor_summary": (od.corridor_summary, od.CORRIDOR_SUMMARY_SQL),
     "station_features_report": (station_reports.station_features_report, station_reports.STATION_FEATURES_REPORT_SQL),
     "station_coverage": (station_reports.station_coverage, station_reports.STATION_COVERAGE_SQL),
+    "station_totals": (station_reports.station_totals, station_reports.STATION_TOTALS_SQL),
+    "station_peak_counts": (station_reports.station_peak_counts, station_reports.STATION_PEAK_COUNTS_SQL),
+    "station_mode_counts": (station_reports.station_mode_counts, station_reports.STATION_MODE_COUNTS_SQL),
+    "station_mode_shares": (station_reports.station_mode_shares, station_reports.STATION_MODE_SHARES_SQL),
+    "station_mode_diversity": (station_reports.station_mode_diversity, station_reports.STATION_MODE_DIVERSITY_SQL),
+    "station_dominant_mode": (station_reports.station_dominant_mode, station_reports.STATION_DOMINANT_MODE_SQL),
     "peak_ratio_histogram": (station_reports.peak_ratio_histogram, station_reports.PEAK_RATIO_HISTOGRAM_SQL),
     "station_summary": (station_reports.station_summary, station_reports.STATION_SUMMARY_SQL),
     "active_station_demand": (station_reports.active_station_demand, station_reports.ACTIVE_STATION_DEMAND_SQL),

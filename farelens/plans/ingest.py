@@ -18,8 +18,11 @@ def read_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_export_files(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the export files; write accepted rows and the quarantine; return the accepted rows.
 
-    Checks that every non-empty data line landed in exactly one of the two
-    outputs before returning.
+    Checks that every non-empty data line landed in one of the two outputs
+    before returning. The parser gives each line at most one output row (the
+    header table has one row per file, and accepted and quarantined rows are
+    disjoint filters), so equal counts prove that none is missing; counting
+    needs no shuffle of the line keys, unlike an anti-join.
     """
     out = out_dir or new_run_dir(spark, "ingest")
     lines = read_export_lines(spark, source_dir)
@@ -28,9 +31,11 @@ def ingest_export_files(spark: SparkSession, source_dir: str, out_dir: str | Non
     write_stage(quarantined, f"{out}/quarantine")
     acc = spark.read.parquet(f"{out}/accepted")
     quar = spark.read.parquet(f"{out}/quarantine")
-    placed = acc.select("file_name", "line_no").unionByName(quar.select("file_name", "line_no"))
-    data_lines = lines.filter((F.col("line_no") > 1) & (line_text() != "")).select("file_name", "line_no")
-    missing = data_lines.join(placed, ["file_name", "line_no"], "left_anti").limit(1).count()
-    if missing:
-        raise RuntimeError("a non-empty data line is in neither the accepted rows nor the quarantine")
+    data_line = (F.col("line_no") > 1) & (line_text() != "")
+    expected = lines.filter(data_line).count()
+    placed = acc.count() + quar.filter(data_line).count()
+    if placed != expected:
+        raise RuntimeError(
+            f"{expected} non-empty data lines but {placed} accepted or quarantined; a line was lost or repeated"
+        )
     return acc

@@ -99,11 +99,16 @@ def all_journeys(bus: DataFrame, rail: DataFrame) -> DataFrame:
     return bus.unionByName(rail)
 
 
-def cleaning_audit(raw: DataFrame, rules: Sequence[str] = RULE_NAMES) -> DataFrame:
-    """Rows hit by each rule, removed, remaining, and the bus and rail sizes.
+def audit_items(rules: Sequence[str] = RULE_NAMES) -> list[str]:
+    """Items of the cleaning audit, in report order."""
+    return list(rules) + ["removed", "remaining", "bus", "rail"]
 
-    One pass over the raw rows: every count is a ``count_if`` in a single
-    global aggregate, so the job is one scan and one tiny exchange.
+
+def audit_aggregates(rules: Sequence[str] = RULE_NAMES) -> list[Column]:
+    """The audit's counts over raw rows, one named aggregate per item plus ``_rows``.
+
+    Usable both as a global aggregate and as observed metrics of a write, so
+    the audit can be taken in the same pass that writes the clean rows.
     """
     removed = incomplete_expr(rules)
     is_bus = classify_mode_expr() == F.lit(BUS)
@@ -115,12 +120,15 @@ def cleaning_audit(raw: DataFrame, rules: Sequence[str] = RULE_NAMES) -> DataFra
         F.count_if(~removed & ~is_bus).alias("rail"),
         F.count(F.lit(1)).alias("_rows"),
     ]
-    items = list(rules) + ["removed", "remaining", "bus", "rail"]
-    wide = raw.agg(*aggs)
+    return aggs
+
+
+def audit_rows(wide: DataFrame, rules: Sequence[str] = RULE_NAMES) -> DataFrame:
+    """One wide row of audit counts as ``item, count, share`` rows."""
     long = wide.select(
         F.col("_rows"),
         F.inline(
-            F.array(*[F.struct(F.lit(i).alias("item"), F.col(f"`{i}`").alias("count")) for i in items])
+            F.array(*[F.struct(F.lit(i).alias("item"), F.col(f"`{i}`").alias("count")) for i in audit_items(rules)])
         ),
     )
     return long.select(
@@ -130,6 +138,15 @@ def cleaning_audit(raw: DataFrame, rules: Sequence[str] = RULE_NAMES) -> DataFra
     )
 
 
+def cleaning_audit(raw: DataFrame, rules: Sequence[str] = RULE_NAMES) -> DataFrame:
+    """Rows hit by each rule, removed, remaining, and the bus and rail sizes.
+
+    One pass over the raw rows: every count is a ``count_if`` in a single
+    global aggregate, so the job is one scan and one tiny exchange.
+    """
+    return audit_rows(raw.agg(*audit_aggregates(rules)), rules)
+
+
 # DuckDB text of the clean journeys, over a view named ``journeys``.
 CLEAN_JOURNEYS_SQL = """
 SELECT j.*, m.mode,

@@ -1,32 +1,135 @@
 """Profile and data-quality audit of raw journeys.
 
-Every figure is an exact aggregate. The wide ones (column nulls, issue counts,
-weekday counts) are a single global aggregate of ``count_if`` terms that is
-then unpivoted with ``inline``: one scan, and only one row per partition
-crosses the shuffle.
+Every profile table is shaped from one aggregate of the raw rows, the
+profile cube (``profile_cube``): a ``groupingSets`` aggregate over a handful
+of small keys, so the whole profile is one scan and one small exchange.
+Partial aggregation runs before the exchange, so a hot station or mode is
+combined map-side. The global figures (column nulls, zero minutes, issue
+hits) ride in one set keyed by a bitmask of per-row flags: rows with the same
+flags are counted together, and each figure is a sum over the set bits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelens.functions.modes import classify_mode_expr
 from farelens.functions.time import journey_hour_expr
 from farelens.operators.stations import ranked
 from farelens.schema import BUS, NOT_APPLICABLE, UNFINISHED, UNSTARTED, WEEKDAYS, WEEKEND
+from farelens.session import checkpointed
+
+# Known issues: label -> (column, sentinel value); matching is exact.
+ISSUES: tuple[tuple[str, str, str], ...] = (
+    ("Bus", "StartStn", BUS),
+    ("Unstarted", "StartStn", UNSTARTED),
+    ("Unfinished", "EndStation", UNFINISHED),
+    ("Not Applicable", "EndStation", NOT_APPLICABLE),
+)
+
+# Raw endpoint values flagged as non-stations, per side.
+ORIGIN_FLAGS: tuple[str, ...] = (BUS, UNSTARTED)
+DESTINATION_FLAGS: tuple[str, ...] = (UNFINISHED,)
+
+# Keys of the profile cube and its grouping sets.
+CUBE_KEYS: tuple[str, ...] = ("flags", "mode", "network", "hour", "daytype", "StartStn", "EndStation")
+FLAG_SET: tuple[str, ...] = ("flags",)
+MODE_SET: tuple[str, ...] = ("mode",)
+HOUR_SET: tuple[str, ...] = ("network", "hour")
+DAY_SET: tuple[str, ...] = ("daytype",)
+ORIGIN_SET: tuple[str, ...] = ("StartStn",)
+DESTINATION_SET: tuple[str, ...] = ("EndStation",)
+ALL_SETS: tuple[tuple[str, ...], ...] = (FLAG_SET, MODE_SET, HOUR_SET, DAY_SET, ORIGIN_SET, DESTINATION_SET)
+
+# Row flags after the per-column null bits, in bit order.
+ROW_FLAGS: tuple[str, ...] = ("ent_zero", "ex_zero", "bus", *[f"issue_{i}" for i in range(len(ISSUES))])
+
+
+@dataclass
+class ProfileCube:
+    """Counts per grouping set of the raw rows, and the raw columns its null bits stand for."""
+
+    table: DataFrame
+    fields: list[T.StructField]
+
+    def bit(self, name: str) -> int:
+        """Bit of a row flag in ``flags``."""
+        return len(self.fields) + ROW_FLAGS.index(name)
+
+    def rows(self, grouping: Sequence[str]) -> DataFrame:
+        """The cube rows of one grouping set."""
+        return self.table.filter(F.col("gid") == _gid(grouping))
+
+
+def _gid(grouping: Sequence[str]) -> int:
+    """``grouping_id`` of a set: one bit per cube key left out, first key highest."""
+    n = len(CUBE_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(CUBE_KEYS) if k not in grouping)
+
+
+def _flag(cond: Column, bit: int) -> Column:
+    return F.when(F.coalesce(cond, F.lit(False)), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long")
+
+
+def _has(bit: int) -> Column:
+    return F.col("flags").bitwiseAND(F.lit(1 << bit)) != 0
+
+
+def _total(cond: Column | None = None) -> Column:
+    """Sum of ``count`` over the rows meeting ``cond``; 0 over no rows."""
+    value = F.col("count") if cond is None else F.when(cond, F.col("count")).otherwise(F.lit(0))
+    return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+
+def profile_cube(raw: DataFrame, sets: Sequence[Sequence[str]] = ALL_SETS) -> ProfileCube:
+    """Row counts of the raw journeys per grouping set.
+
+    Keys: ``flags`` (null bit per raw column, then ``ROW_FLAGS``), ``mode``,
+    ``network`` and ``hour`` of the hourly profile (null for rows it leaves
+    out), ``daytype``, ``StartStn`` and ``EndStation``. The result has one row
+    per distinct value per set, however many journeys there are.
+    """
+    fields = list(raw.schema.fields)
+    if len(fields) + len(ROW_FLAGS) > 63:
+        raise ValueError("too many raw columns for the flag bitmask")
+    with_mode = raw.withColumn("_mode", classify_mode_expr())
+    is_bus = F.col("_mode") == F.lit(BUS)
+    kept = (is_bus & F.col("EntTime").isNotNull()) | (~is_bus & (F.col("ExTime") > 0))
+    network = F.when(is_bus, F.lit("bus")).otherwise(F.lit("rail"))
+    row_flags = [F.col("EntTime") == 0, F.col("ExTime") == 0, is_bus] + [F.col(c) == F.lit(v) for _, c, v in ISSUES]
+    bits = [_flag(F.col(f"`{f.name}`").isNull(), i) for i, f in enumerate(fields)]
+    bits += [_flag(cond, len(fields) + j) for j, cond in enumerate(row_flags)]
+    flags = bits[0]
+    for b in bits[1:]:
+        flags = flags.bitwiseOR(b)
+    keyed = with_mode.select(
+        flags.alias("flags"),
+        F.col("_mode").alias("mode"),
+        F.when(kept, network).alias("network"),
+        F.when(kept, journey_hour_expr(mode="_mode")).alias("hour"),
+        "daytype",
+        "StartStn",
+        "EndStation",
+    )
+    table = keyed.groupingSets([list(s) for s in sets], *CUBE_KEYS).agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).cast("long").alias("count")
+    )
+    return ProfileCube(table=table, fields=fields)
 
 
 def _unpivot(wide: DataFrame, rows: list[Column], *keep: str) -> DataFrame:
     return wide.select(*keep, F.inline(F.array(*rows)))
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Per column, in table order: position, name, declared type and null count, with the row count."""
-    fields = df.schema.fields
-    wide = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_n{i}") for i, f in enumerate(fields)],
+def profile_columns_from(cube: ProfileCube) -> DataFrame:
+    """Per raw column, in table order: position, name, declared type and null count, with the row count."""
+    wide = cube.rows(FLAG_SET).agg(
+        _total().alias("_rows"), *[_total(_has(i)).alias(f"_n{i}") for i in range(len(cube.fields))]
     )
     rows = [
         F.struct(
@@ -35,7 +138,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col(f"_n{i}").cast("long").alias("null_count"),
         )
-        for i, f in enumerate(fields)
+        for i, f in enumerate(cube.fields)
     ]
     out = _unpivot(wide, rows, "_rows")
     return out.select(
@@ -43,6 +146,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Per column, in table order: position, name, declared type and null count, with the row count."""
+    return profile_columns_from(profile_cube(df, [FLAG_SET]))
+
+
 def _counts_with_share(counts: DataFrame, key: str) -> DataFrame:
     """Counts per key with share of their sum and a rank (count desc, key asc).
 
@@ -58,10 +166,14 @@ def _counts_with_share(counts: DataFrame, key: str) -> DataFrame:
     )
 
 
+def mode_counts_from(cube: ProfileCube) -> DataFrame:
+    """Raw journeys per mode, with share of all rows and rank."""
+    return _counts_with_share(cube.rows(MODE_SET).select("mode", "count"), "mode")
+
+
 def mode_counts(raw: DataFrame) -> DataFrame:
     """Raw journeys per mode, with share of all rows and rank."""
-    counts = raw.groupBy(classify_mode_expr().alias("mode")).agg(F.count(F.lit(1)).alias("count"))
-    return _counts_with_share(counts, "mode")
+    return mode_counts_from(profile_cube(raw, [MODE_SET]))
 
 
 def clean_mode_counts(rail: DataFrame) -> DataFrame:
@@ -70,57 +182,60 @@ def clean_mode_counts(rail: DataFrame) -> DataFrame:
     return _counts_with_share(counts, "mode")
 
 
-def zero_time_audit(raw: DataFrame) -> DataFrame:
+def zero_time_audit_from(cube: ProfileCube) -> DataFrame:
     """Rows with a zero entry or exit minute; zero exits split into bus and non-bus."""
-    is_bus = classify_mode_expr() == F.lit(BUS)
-    ex0 = F.col("ExTime") == 0
-    agg = raw.agg(
-        F.count_if(F.col("EntTime") == 0).cast("long").alias("ent_zero"),
-        F.count_if(ex0).cast("long").alias("ex_zero"),
-        F.count_if(ex0 & is_bus).cast("long").alias("ex_zero_bus"),
+    ex0 = _has(cube.bit("ex_zero"))
+    agg = cube.rows(FLAG_SET).agg(
+        _total(_has(cube.bit("ent_zero"))).alias("ent_zero"),
+        _total(ex0).alias("ex_zero"),
+        _total(ex0 & _has(cube.bit("bus"))).alias("ex_zero_bus"),
     )
     return agg.select(
         "ent_zero", "ex_zero", "ex_zero_bus", (F.col("ex_zero") - F.col("ex_zero_bus")).alias("ex_zero_non_bus")
     )
 
 
-# Known issues: label -> (column, sentinel value); matching is exact.
-ISSUES: tuple[tuple[str, str, str], ...] = (
-    ("Bus", "StartStn", BUS),
-    ("Unstarted", "StartStn", UNSTARTED),
-    ("Unfinished", "EndStation", UNFINISHED),
-    ("Not Applicable", "EndStation", NOT_APPLICABLE),
-)
+def zero_time_audit(raw: DataFrame) -> DataFrame:
+    """Rows with a zero entry or exit minute; zero exits split into bus and non-bus."""
+    return zero_time_audit_from(profile_cube(raw, [FLAG_SET]))
 
 
-def _issue_hits(raw: DataFrame) -> DataFrame:
-    return raw.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c) == F.lit(v)).alias(f"_i{i}") for i, (_, c, v) in enumerate(ISSUES)],
-    )
+def _issue_hits(cube: ProfileCube) -> list[Column]:
+    return [_total(_has(cube.bit(f"issue_{i}"))) for i in range(len(ISSUES))]
 
 
-def quality_issues(raw: DataFrame) -> DataFrame:
+def quality_issues_from(cube: ProfileCube) -> DataFrame:
     """Rows per known issue (a row may count twice), with share of all rows."""
+    wide = cube.rows(FLAG_SET).agg(
+        _total().alias("_rows"), *[hit.alias(f"_i{i}") for i, hit in enumerate(_issue_hits(cube))]
+    )
     rows = [
         F.struct(F.lit(label).alias("issue"), F.col(f"_i{i}").cast("long").alias("count"))
         for i, (label, _, _) in enumerate(ISSUES)
     ]
-    out = _unpivot(_issue_hits(raw), rows, "_rows")
+    out = _unpivot(wide, rows, "_rows")
     return out.select("issue", "count", F.try_divide(F.col("count"), F.col("_rows")).cast("double").alias("share"))
 
 
-def raw_summary(raw: DataFrame) -> DataFrame:
+def quality_issues(raw: DataFrame) -> DataFrame:
+    """Rows per known issue (a row may count twice), with share of all rows."""
+    return quality_issues_from(profile_cube(raw, [FLAG_SET]))
+
+
+def raw_summary_from(cube: ProfileCube) -> DataFrame:
     """Rows, distinct modes and days, and the summed issue hits with their share.
 
     ``issue_hits`` adds overlapping issue counts and includes kept bus rows, so
-    it is a count of hits, not of rows.
+    it is a count of hits, not of rows. Modes and days are the non-null groups
+    of their sets; every figure is one aggregate over the cube.
     """
-    hits = sum(F.count_if(F.col(c) == F.lit(v)) for _, c, v in ISSUES)
-    agg = raw.agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_distinct(classify_mode_expr()).cast("long").alias("modes"),
-        F.count_distinct("daytype").cast("long").alias("days"),
+    gid = F.col("gid")
+    in_flags = gid == _gid(FLAG_SET)
+    hits = sum(_total(in_flags & _has(cube.bit(f"issue_{i}"))) for i in range(len(ISSUES)))
+    agg = cube.table.agg(
+        _total(in_flags).alias("rows"),
+        F.count_if((gid == _gid(MODE_SET)) & F.col("mode").isNotNull()).cast("long").alias("modes"),
+        F.count_if((gid == _gid(DAY_SET)) & F.col("daytype").isNotNull()).cast("long").alias("days"),
         hits.cast("long").alias("issue_hits"),
     )
     return agg.select(
@@ -128,9 +243,14 @@ def raw_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def weekday_counts(raw: DataFrame) -> DataFrame:
+def raw_summary(raw: DataFrame) -> DataFrame:
+    """Rows, distinct modes and days, and the summed issue hits with their share."""
+    return raw_summary_from(profile_cube(raw, [FLAG_SET, MODE_SET, DAY_SET]))
+
+
+def weekday_counts_from(cube: ProfileCube) -> DataFrame:
     """Raw journeys per weekday, Monday to Sunday; an absent day is null, not 0."""
-    wide = raw.agg(*[F.count_if(F.col("daytype") == F.lit(d)).alias(d) for d in WEEKDAYS])
+    wide = cube.rows(DAY_SET).agg(*[_total(F.col("daytype") == F.lit(d)).alias(d) for d in WEEKDAYS])
     rows = [
         F.struct(
             F.lit(i + 1).alias("day_order"),
@@ -144,41 +264,47 @@ def weekday_counts(raw: DataFrame) -> DataFrame:
     return out.select(F.col("day_order").cast("int"), "daytype", "count", "is_weekend")
 
 
-def raw_hourly_profile(raw: DataFrame) -> DataFrame:
+def weekday_counts(raw: DataFrame) -> DataFrame:
+    """Raw journeys per weekday, Monday to Sunday; an absent day is null, not 0."""
+    return weekday_counts_from(profile_cube(raw, [DAY_SET]))
+
+
+def raw_hourly_profile_from(cube: ProfileCube) -> DataFrame:
     """Raw journeys by hour: bus by boarding hour, other modes by exit hour.
 
     Non-bus rows without an exit minute (0 or null) are left out, as are bus
-    rows without an entry minute.
+    rows without an entry minute; the cube keys them with a null network.
     """
-    m = raw.withColumn("mode", classify_mode_expr())
-    is_bus = F.col("mode") == F.lit(BUS)
-    kept = m.filter((is_bus & F.col("EntTime").isNotNull()) | (~is_bus & (F.col("ExTime") > 0)))
-    return kept.groupBy(
-        F.when(is_bus, F.lit("bus")).otherwise(F.lit("rail")).alias("network"),
-        journey_hour_expr().alias("hour"),
-    ).agg(F.count(F.lit(1)).cast("long").alias("count"))
+    return cube.rows(HOUR_SET).filter(F.col("network").isNotNull()).select("network", "hour", "count")
 
 
-# Raw endpoint values flagged as non-stations, per side.
-ORIGIN_FLAGS: tuple[str, ...] = (BUS, UNSTARTED)
-DESTINATION_FLAGS: tuple[str, ...] = (UNFINISHED,)
+def raw_hourly_profile(raw: DataFrame) -> DataFrame:
+    """Raw journeys by hour: bus by boarding hour, other modes by exit hour."""
+    return raw_hourly_profile_from(profile_cube(raw, [HOUR_SET]))
 
 
-def top_raw_endpoints(raw: DataFrame, n: int = 20) -> DataFrame:
+def top_raw_endpoints_from(cube: ProfileCube, n: int = 20) -> DataFrame:
     """Most frequent raw origin and destination values, flagging non-station ones."""
 
-    def side(column: str, label: str, flags: tuple[str, ...]) -> DataFrame:
-        per = (
-            raw.filter(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).cast("long").alias("count"))
-        )
+    def side(grouping: tuple[str, ...], label: str, flags: tuple[str, ...]) -> DataFrame:
+        column = grouping[0]
+        per = cube.rows(grouping).filter(F.col(column).isNotNull()).select(F.col(column).alias("value"), "count")
         top = ranked(per, n, [F.desc("count"), F.asc("value")])
         return top.select(
             F.lit(label).alias("side"), "rank", "value", "count", F.col("value").isin(*flags).alias("flagged")
         )
 
-    return side("StartStn", "origin", ORIGIN_FLAGS).unionByName(side("EndStation", "destination", DESTINATION_FLAGS))
+    return side(ORIGIN_SET, "origin", ORIGIN_FLAGS).unionByName(side(DESTINATION_SET, "destination", DESTINATION_FLAGS))
+
+
+def top_raw_endpoints(raw: DataFrame, n: int = 20) -> DataFrame:
+    """Most frequent raw origin and destination values, flagging non-station ones.
+
+    Both sides read one checkpointed cube of the two endpoint sets (one row
+    per distinct endpoint value), so the journeys are scanned once.
+    """
+    built = profile_cube(raw, [ORIGIN_SET, DESTINATION_SET])
+    return top_raw_endpoints_from(ProfileCube(table=checkpointed(built.table), fields=built.fields), n)
 
 
 def preview_rows(df: DataFrame, n: int = 3, order: list[str] | None = None) -> DataFrame:

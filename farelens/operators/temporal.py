@@ -40,22 +40,46 @@ def densify(counts: DataFrame, key: str, values: Sequence, group_values: Sequenc
     )
 
 
+def demand_base(clean: DataFrame) -> DataFrame:
+    """Clean journeys per hour, weekday, chart group and network.
+
+    Every demand-over-time view rolls up from this one aggregate, whose size
+    is bounded by hours × weekdays × 3 chart groups × 2 networks however many
+    journeys there are, so a report built on it scans the journeys once.
+    """
+    return clean.groupBy("journey_hour", "daytype", chart_group().alias("mode_chart"), "network").agg(
+        F.count(F.lit(1)).cast("long").alias("count")
+    )
+
+
+def _rolled(base: DataFrame, *keys: str) -> DataFrame:
+    return base.groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
+def hourly_demand_from(base: DataFrame) -> DataFrame:
+    """Journeys per hour 0-23 and chart group from ``demand_base``, zero-filled (72 rows)."""
+    out = densify(_rolled(base, "journey_hour", "mode_chart"), "journey_hour", list(range(24)))
+    return out.select(F.col("journey_hour").cast("int"), "mode_chart", "count")
+
+
 def hourly_demand(clean: DataFrame) -> DataFrame:
     """Clean journeys per hour 0-23 and chart group, zero-filled (72 rows).
 
     Bus journeys after midnight (hour 24 or more) and null hours fall outside
     the domain and are not counted.
     """
-    counts = clean.groupBy("journey_hour", chart_group().alias("mode_chart")).agg(F.count(F.lit(1)).alias("count"))
-    out = densify(counts, "journey_hour", list(range(24)))
-    return out.select(F.col("journey_hour").cast("int"), "mode_chart", "count")
+    return hourly_demand_from(demand_base(clean))
+
+
+def weekday_demand_from(base: DataFrame) -> DataFrame:
+    """Journeys per weekday and chart group from ``demand_base``, zero-filled (21 rows)."""
+    out = densify(_rolled(base, "daytype", "mode_chart"), "daytype", list(WEEKDAYS))
+    return out.select(weekday_order().alias("day_order"), "daytype", "mode_chart", "count")
 
 
 def weekday_demand(clean: DataFrame) -> DataFrame:
     """Clean journeys per weekday and chart group, zero-filled (21 rows)."""
-    counts = clean.groupBy("daytype", chart_group().alias("mode_chart")).agg(F.count(F.lit(1)).alias("count"))
-    out = densify(counts, "daytype", list(WEEKDAYS))
-    return out.select(weekday_order().alias("day_order"), "daytype", "mode_chart", "count")
+    return weekday_demand_from(demand_base(clean))
 
 
 def stacked_demand(hourly: DataFrame, weekday: DataFrame, groups: Sequence[str] = CHART_GROUPS) -> DataFrame:
@@ -96,6 +120,14 @@ def mode_period_share(clean: DataFrame) -> DataFrame:
     )
 
 
+def network_sizes_from(base: DataFrame) -> DataFrame:
+    """Clean bus and clean rail row counts from ``demand_base``."""
+    return base.agg(
+        F.coalesce(F.sum(F.when(F.col("network") == "bus", F.col("count"))), F.lit(0)).cast("long").alias("bus"),
+        F.coalesce(F.sum(F.when(F.col("network") == "rail", F.col("count"))), F.lit(0)).cast("long").alias("rail"),
+    )
+
+
 def network_sizes(clean: DataFrame) -> DataFrame:
     """Clean bus and clean rail row counts."""
     return clean.agg(
@@ -106,10 +138,14 @@ def network_sizes(clean: DataFrame) -> DataFrame:
 
 __all__ = [
     "OTHER_RAIL",
+    "demand_base",
     "densify",
     "hourly_demand",
+    "hourly_demand_from",
     "mode_period_share",
     "network_sizes",
+    "network_sizes_from",
     "stacked_demand",
     "weekday_demand",
+    "weekday_demand_from",
 ]

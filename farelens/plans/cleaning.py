@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelens.operators import cleaning as c
 from farelens.operators import quality as q
@@ -36,22 +37,26 @@ def read_clean(spark: SparkSession, path: str, network: str | None = None) -> Da
 def clean_and_split_journeys(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw journeys, write bus and rail separately, and return the clean rows.
 
-    Writes the cleaning audit beside the journeys and checks that the written
-    tables read back with the declared schema and the same row count. The
-    returned frame reads the written tables, so later steps start from them.
+    The cleaning audit is taken as observed metrics of the same write, so the
+    raw journeys are scanned once; it is written beside the journeys. The
+    written tables are checked to read back with the declared schema and the
+    row counts the audit saw. The returned frame reads the written tables, so
+    later steps start from them.
     """
     out = out_dir or new_run_dir(spark, "clean")
     raw = raw_journeys(spark, source_dir)
-    cleaned = c.clean_journeys(raw)
+    seen = Observation("cleaning_audit")
+    cleaned = c.clean_journeys(raw.observe(seen, *c.audit_aggregates()))
     paths = write_clean_split(cleaned, out)
-    write_stage(c.cleaning_audit(raw).coalesce(1), f"{out}/cleaning_audit")
+    counts = seen.get
+    fields = [T.StructField(i, T.LongType(), False) for i in [*c.audit_items(), "_rows"]]
+    wide = spark.createDataFrame([tuple(int(counts[f.name]) for f in fields)], T.StructType(fields))
+    write_stage(c.audit_rows(wide).coalesce(1), f"{out}/cleaning_audit")
     back = read_clean(spark, paths["all"])
-    audit = read_stage(spark, f"{out}/cleaning_audit")
-    expected = {r["item"]: r["count"] for r in audit.filter(F.col("item").isin("bus", "rail")).collect()}
     got = {r["network"]: r["n"] for r in back.groupBy("network").agg(F.count(F.lit(1)).alias("n")).collect()}
     for network in ("bus", "rail"):
-        if got.get(network, 0) != expected.get(network, 0):
-            raise RuntimeError(f"{network} journeys read back {got.get(network, 0)} rows, wrote {expected.get(network, 0)}")
+        if got.get(network, 0) != counts[network]:
+            raise RuntimeError(f"{network} journeys read back {got.get(network, 0)} rows, wrote {counts[network]}")
     return back
 
 

@@ -16,9 +16,13 @@ def weekday_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stacked_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Running totals per hour and per weekday across the chart groups, with the peak hour."""
-    c = clean(spark, source_dir)
-    return t.stacked_demand(checkpointed(t.hourly_demand(c)), t.weekday_demand(c))
+    """Running totals per hour and per weekday across the chart groups, with the peak hour.
+
+    Both grids roll up from one checkpointed demand aggregate, so the clean
+    rows are scanned once.
+    """
+    base = checkpointed(t.demand_base(clean(spark, source_dir)))
+    return t.stacked_demand(t.hourly_demand_from(base), t.weekday_demand_from(base))
 
 
 def mode_period_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,17 +33,19 @@ def mode_period_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_demand_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly demand per chart group; writes the weekday, stacked and network-size views.
 
-    The clean rows are scanned once per view; each view is a small aggregate.
+    The clean rows are scanned once, into the demand aggregate (bounded by
+    hours × weekdays × chart groups × networks), which is checkpointed; every
+    view is rolled up from it.
     """
-    c = clean(spark, source_dir)
-    hourly = t.hourly_demand(c)
-    weekday = t.weekday_demand(c)
+    base = checkpointed(t.demand_base(clean(spark, source_dir)))
+    hourly = t.hourly_demand_from(base)
+    weekday = t.weekday_demand_from(base)
     out = out_dir or new_run_dir(spark, "clean_demand")
     write_stage(weekday.coalesce(1), f"{out}/weekday_demand")
     write_stage(hourly.coalesce(1), f"{out}/hourly_demand")
-    hourly = c.sparkSession.read.parquet(f"{out}/hourly_demand")
+    hourly = spark.read.parquet(f"{out}/hourly_demand")
     write_stage(t.stacked_demand(hourly, weekday).coalesce(1), f"{out}/stacked_demand")
-    write_stage(t.network_sizes(c).coalesce(1), f"{out}/network_sizes")
+    write_stage(t.network_sizes_from(base).coalesce(1), f"{out}/network_sizes")
     return hourly
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import quality as q
 from farelens.plans.common import raw_journeys
-from farelens.session import new_run_dir
+from farelens.session import checkpointed, new_run_dir
 from farelens.sources.journeys import write_stage
 
 
@@ -52,24 +52,28 @@ def top_raw_endpoints(spark: SparkSession, source_dir: str) -> DataFrame:
 def raw_profile_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile the raw export: writes every profile table, returns the summary row.
 
-    The detail tables (columns, modes, zero times, weekdays, hours, endpoints,
-    issues) are small aggregates written under ``out_dir`` (a fresh folder
-    under the shared checkpoint folder by default).
+    The raw journeys are scanned once, into the profile cube (one row per
+    distinct value of each profiled key), which is checkpointed in the shared
+    folder; the detail tables (columns, modes, zero times, weekdays, hours,
+    endpoints, issues) and the summary are all shaped from it and written
+    under ``out_dir`` (a fresh folder under the shared folder by default).
     """
     raw = raw_journeys(spark, source_dir)
     out = out_dir or new_run_dir(spark, "raw_profile")
+    built = q.profile_cube(raw)
+    cube = q.ProfileCube(table=checkpointed(built.table), fields=built.fields)
     parts = {
-        "profile_columns": q.profile_columns(raw),
-        "mode_counts": q.mode_counts(raw),
-        "zero_time_audit": q.zero_time_audit(raw),
-        "weekday_counts": q.weekday_counts(raw),
-        "raw_hourly_profile": q.raw_hourly_profile(raw),
-        "top_raw_endpoints": q.top_raw_endpoints(raw),
-        "quality_issues": q.quality_issues(raw),
+        "profile_columns": q.profile_columns_from(cube),
+        "mode_counts": q.mode_counts_from(cube),
+        "zero_time_audit": q.zero_time_audit_from(cube),
+        "weekday_counts": q.weekday_counts_from(cube),
+        "raw_hourly_profile": q.raw_hourly_profile_from(cube),
+        "top_raw_endpoints": q.top_raw_endpoints_from(cube),
+        "quality_issues": q.quality_issues_from(cube),
     }
     for name, df in parts.items():
         write_stage(df.coalesce(1), f"{out}/{name}")
-    return q.raw_summary(raw)
+    return q.raw_summary_from(cube)
 
 
 _MODE = """CASE WHEN StartStn = 'Bus' THEN 'Bus'

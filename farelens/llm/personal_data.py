@@ -7,11 +7,10 @@ numbers and secrets (long keys) are weaker patterns.
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,24 +140,17 @@ def masked(text: str) -> str:
     return "".join(out) + text[at:]
 
 
-def digest(spans: list[tuple[str, int, int, float]]) -> str:
-    """Spans as ``kind:start:end``, comma-joined."""
-    return ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans)
-
-
 def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, how many spans of each base kind, a hash of these spans, and all spans."""
     docs = find_personal_data(documents(spark, source_dir).select("doc_id", "text"))
-    written = lambda spans: F.array_join(
-        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
-    )
-    base = F.filter("pii", lambda s: s["kind"].isin(*BASE))
-    counts = [F.size(F.filter("pii", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE]
-    return docs.select(
-        "doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("pii")).alias("spans")
-    )
 
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("pii", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
-def empty_digest() -> str:
-    """The hash of a text without base spans."""
-    return hashlib.sha256(b"").hexdigest()
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE]
+    return docs.select(
+        "doc_id", *counts, F.sha2(written(of_kind(*BASE)), 256).alias("base_sha256"), written(F.col("pii")).alias("spans")
+    )

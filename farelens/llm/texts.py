@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Bytes of text handled at once; a longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -41,7 +40,8 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
     """Cut a batch into runs of rows whose texts hold about ``limit`` bytes."""
     if not batch.num_rows:
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    length = pc.list_value_length if pa.types.is_list(batch.schema.field(column).type) else pc.binary_length
+    sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes.astype(np.int64)) // limit
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
@@ -78,17 +78,25 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+class _Powers:
+    """Powers of the hash base and of its inverse, as many as any text so far needed."""
+
     base = 0x9E3779B97F4A7C15
-    step, back = np.full(n + 1, base, np.uint64), np.full(n + 1, pow(base, -1, 1 << 64), np.uint64)
-    step[0] = back[0] = 1
-    return np.cumprod(step), np.cumprod(back)
+    up = down = np.ones(1, np.uint64)
+
+    @classmethod
+    def grow(cls, n: int) -> None:
+        cls.up, cls.down = np.full(n, cls.base, np.uint64), np.full(n, pow(cls.base, -1, 1 << 64), np.uint64)
+        cls.up[0] = cls.down[0] = 1
+        np.cumprod(cls.up, out=cls.up)
+        np.cumprod(cls.down, out=cls.down)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the hash base and of its inverse, at least ``n`` of them."""
-    return _powers(max(SLICE_BYTES, 1 << max(0, n - 1).bit_length()))
+    """The first powers of the hash base and of its inverse, more than ``n`` of them."""
+    if len(_Powers.up) <= n:
+        _Powers.grow(max(SLICE_BYTES * 5 // 4, n * 5 // 4) + 1)
+    return _Powers.up, _Powers.down
 
 
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)

@@ -7,7 +7,7 @@ once, and a bit-parallel edit distance checks the text around each hit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.texts import documents, slices
+from farelens.llm.texts import documents, rewrite, slices
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.05
@@ -101,28 +101,34 @@ def finder(items: tuple[tuple[str, str], ...]) -> Finder:
     return Finder(items)
 
 
+def shared_items(items: DataFrame) -> Iterator:
+    """The distinct items with a text, shared with the workers in parts of a fixed size."""
+    named = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
+    own = items.where("length(text) > 0").select(named, "text").distinct()
+    parts = -(-(own.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS)
+    for k in range(parts):
+        rows = own.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).collect()
+        yield items.sparkSession.sparkContext.broadcast(tuple(sorted((r[0], r[1]) for r in rows)))
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The passages of ``docs`` (``doc_id``, ``text``) within the error budget of an item (``item_id``, ``text``).
 
     One row per passage: ``doc_id``, ``item_id`` as text, edit ``distance``,
     and ``start`` and ``end`` in characters of the lower-case text. Null and
-    empty texts and items match nothing; repeated items count once. The items
-    are sought in as many passes as keep each pass under a fixed size.
+    empty texts and items match nothing; repeated items count once. The texts
+    are read once for each part of the items.
     """
-    own = items.where("length(text) > 0").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
-    passes = -(-(own.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS)
-    texts = docs.select("doc_id", "text").where("length(text) > 0")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {HITS}"
+    texts = docs.select("doc_id", "text").where("length(text) > 0")
     found = docs.sparkSession.createDataFrame([], schema)
-    for k in range(passes):
-        part = own.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted((r[0], r[1]) for r in part)))
+    for shared in shared_items(items):
         found = found.union(texts.mapInArrow(searcher(shared), schema))
     return found
 
 
-def searcher(shared):
-    """The function that seeks the shared items in batches of texts."""
+def searcher(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that seeks shared items in batches of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = finder(shared.value)
@@ -137,6 +143,17 @@ def searcher(shared):
     return run
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents without any passage within the error budget of an item."""
+
+    def without(shared) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+        return lambda part: part.filter(pa.array([not (t and finder(shared.value)(t)) for t in part.column("text").to_pylist()]))
+
+    for shared in shared_items(items):
+        docs = rewrite(docs, without(shared))
+    return docs
+
+
 def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents that hold passages of the benchmark, with each passage."""
     return find_items(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))

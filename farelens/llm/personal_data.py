@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.llm.texts import annotate, documents
+from farelens.llm.texts import annotate, documents, rewrite
 
 #: Kinds in the order in which spans with one start are listed.
 PATTERNS = {
@@ -121,13 +121,14 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     ``n_chars``, where the table has it, follows the new text. A null text stays null.
     """
 
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([t and masked(t) for t in texts.to_pylist()], pa.string())]
+    def change(part: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [t and masked(t) for t in part.column("text").to_pylist()]
+        new = {"text": texts, "n_chars": [None if t is None else len(t) for t in texts]}
+        return pa.RecordBatch.from_arrays(
+            [pa.array(new[f.name], f.type) if f.name in new else c for f, c in zip(part.schema, part.columns)], schema=part.schema
+        )
 
-    out = annotate(docs.withColumn("_raw", F.col("text")), [T.StructField("text", T.StringType())], compute, "_raw")
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    return rewrite(docs, change)
 
 
 def masked(text: str) -> str:

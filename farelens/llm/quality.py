@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.llm.texts import BYTE_VALUES, LOWER, annotate, bounds, documents, fold, mix, powers, slices, utf8
+from farelens.llm.texts import BYTE_VALUES, LOWER, annotate, bounds, documents, fold, mix, powers, rewrite, slices, utf8
 
 #: Labelled texts that the model is fitted on; those with the smallest hashes of their ids.
 SAMPLE = 6_000
@@ -167,6 +167,19 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     return annotate(docs, [T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())], compute)
 
 
+def keep_good(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """The documents whose whole text scores at least 0.5; all of them without a model."""
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def change(part: pa.RecordBatch) -> pa.RecordBatch:
+        own = shared.value
+        return part.filter(pa.array(own.scores(own.pool(part.column("text"))) >= 0.5))
+
+    return rewrite(docs, change)
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its quality score; a third of the documents is held out from the fit."""
     docs = documents(spark, source_dir).select("doc_id", "text")

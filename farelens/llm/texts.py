@@ -68,6 +68,17 @@ def annotate(
     return kept.mapInArrow(run, schema)
 
 
+def rewrite(docs: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """Filter or alter rows in runs of bounded size; the columns stay, whatever their names."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield change(part)
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text begins and the last ends; null counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

@@ -27,7 +27,7 @@ CONTEXTS = 1 << 16
 LOW = np.uint64(CONTEXTS - 1)
 BEGIN, END = np.uint64(0x5BD1E995A3C59AC3), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Tokens sorted at once.
-BATCH = 4_000_000
+BATCH = 2_000_000
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -237,45 +237,59 @@ def score(docs: DataFrame, path: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(smoothing)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
+        block = TaskContext.get().partitionId() << 32
         for gram, text, ids in gathered(batches):
             order = np.argsort(gram)
-            gram, text = gram[order], text[order]
+            gram, text = gram[order], text[order].astype(np.uint32)
             at = cuts(gram, shards)
-            for k in np.flatnonzero(np.diff(at)):
-                texts, where = np.unique(text[at[k] : at[k + 1]], return_inverse=True)
-                one = pa.array([0, len(texts)], pa.int32())
-                columns = [
-                    pa.array([k], pa.int32()),
-                    pa.array([steps(gram[at[k] : at[k + 1]])], pa.binary()),
-                    pa.array([packed(where.astype(np.uint32))], pa.binary()),
-                    pa.ListArray.from_arrays(one, pa.array(texts + row)),
-                    pa.ListArray.from_arrays(one, ids.take(pa.array(texts))),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, [*SHARD, "rows", "ids"])
-            row += len(ids)
+            full = np.flatnonzero(np.diff(at)).tolist()
+            sent = [steps(gram[at[k] : at[k + 1]]) for k in full], [packed(text[at[k] : at[k + 1]]) for k in full]
+            yield asked_rows(full, *sent, block, ids.slice(0, 0))
+            yield asked_rows([block % shards], [None], [None], block, ids)
+            block += 1
+
+    def asked_rows(to: list[int], gram: list, text: list, block: int, ids: pa.Array) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(to), pa.int32()), ids)
+        columns = [pa.array(to, pa.int32()), pa.array(gram, pa.binary()), pa.array(text, pa.binary()), pa.array([block] * len(to))]
+        return pa.RecordBatch.from_arrays([*columns, lists], [*SHARD, "block", "ids"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = None
         for batch in batches:
             for k in range(batch.num_rows):
-                _, gram, other, rows, ids = (c[k] for c in batch.columns)
-                if not rows.is_valid:  # the shard of the model comes first
-                    own = Shard(gram.as_py(), other.as_py(), shared.value)
+                _, gram, other, block, ids = (c.slice(k, 1) for c in batch.columns)
+                if not block[0].is_valid:  # the shard of the model comes first
+                    own = Shard(gram[0].as_py(), other[0].as_py(), shared.value)
                     continue
-                own = own or Shard(b"", b"", shared.value)
-                text, n = unpacked(other.as_py(), np.uint32), len(rows)
-                model_log, base_log, known = own.logs(from_steps(gram.as_py()))
-                sums = [np.bincount(text, w, n) for w in (None, known, base_log, model_log)]
-                sums[1] = sums[1].astype(np.int64)
-                yield pa.RecordBatch.from_arrays([rows.values, ids.values, *map(pa.array, sums)], ["row", "doc_id", *SUMS])
-
-    asked = docs.select("doc_id", "text").mapInArrow(ask, f"shard int, grams binary, counts binary, rows array<bigint>, ids array<{kind}>")
-    model = model.select(*SHARD, F.lit(None).cast("array<bigint>").alias("rows"), F.lit(None).cast(f"array<{kind}>").alias("ids"))
-    together = model.union(asked).repartitionById(shards, "shard").sortWithinPartitions(F.col("rows").isNotNull())
-    answers = together.mapInArrow(answer, f"row bigint, doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
-    out = answers.groupBy("row", "doc_id").agg(*(F.sum(c).alias(c) for c in SUMS))
-    return out.select("doc_id", "n_tokens", "n_known", F.lit(smoothing.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+                texts = sums = None
+                if gram[0].is_valid:
+                    own = own or Shard(b"", b"", shared.value)
+                    text, where = np.unique(unpacked(other[0].as_py(), np.uint32), return_inverse=True)
+                    model_log, base_log, known = own.logs(from_steps(gram[0].as_py()))
+                    sums = b"".join(np.bincount(where, w, len(text)).astype(float).tobytes() for w in (None, known, base_log, model_log))
+                    texts = text.tobytes()
+                columns = [block, pa.array([texts], pa.binary()), pa.array([sums], pa.binary()), ids]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "texts", "sums", "ids"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (tuple(c.slice(k, 1) for c in b.columns) for b in batches for k in range(b.num_rows))
+        for _, parts in groupby(rows, key=lambda r: r[0][0].as_py()):
+            _, _, _, ids = next(parts)  # the ids of a block come first
+            total = np.zeros((4, len(ids.flatten())))
+            for _, texts, sums, _ in parts:
+                text = np.frombuffer(texts[0].as_py(), np.uint32)
+                total[:, text] += np.frombuffer(sums[0].as_py()).reshape(4, -1)
+            counts = [pa.array(np.rint(t).astype(np.int64)) for t in total[:2]]
+            yield pa.RecordBatch.from_arrays([ids.flatten(), *counts, *map(pa.array, total[2:])], ["doc_id", *SUMS])
+
+    lists = f"block bigint, ids array<{kind}>"
+    asked = docs.select("doc_id", "text").mapInArrow(ask, f"shard int, grams binary, counts binary, {lists}")
+    none = [F.lit(None).cast("bigint").alias("block"), F.lit(None).cast(f"array<{kind}>").alias("ids")]
+    together = model.select(*SHARD, *none).union(asked).repartitionById(shards, "shard").sortWithinPartitions(F.col("block").isNotNull())
+    answers = together.mapInArrow(answer, f"block bigint, texts binary, sums binary, ids array<{kind}>")
+    by_block = answers.repartition(shards, "block").sortWithinPartitions("block", F.col("texts").isNotNull())
+    out = by_block.mapInArrow(add, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return out.withColumn("train_tokens", F.lit(smoothing.n_tokens).cast("bigint"))
 
 
 SUMS = ["n_tokens", "n_known", "base_score", "score"]

@@ -13,7 +13,7 @@ def stars(edges: DataFrame) -> DataFrame:
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("hub"))
     hubs = least.select("a", F.least("a", "hub").alias("hub"))
-    linked = both.join(hubs, "a").where("b > a").select(F.col("b").alias("a"), F.col("hub").alias("b"))
+    linked = both.join(hubs, "a").select(F.col("b").alias("a"), F.col("hub").alias("b"))
     return linked.union(hubs.select("a", F.col("hub").alias("b"))).where("a > b").distinct()
 
 

@@ -26,7 +26,7 @@ from farelens.llm.texts import BYTE_VALUES, annotate, documents, mix, powers, ut
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 #: Distinct words that a worker remembers; then it starts anew.
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 400_000
 
 
 class Pieces:

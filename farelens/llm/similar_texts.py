@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.llm.components import components
-from farelens.llm.texts import documents, mix, shingles, slices, words
+from farelens.llm.texts import documents, may_be_in, mix, shingles, slices, words
 from farelens.session import checkpointed
 
 SIMILARITY = 0.8
@@ -173,7 +173,7 @@ def exact_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Compare whole sets within each group (``id``, ``root``, ``copies``): links of each member by pair of blocks."""
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
     placed = groups.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("id"), F.col("n")).cast("int"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(placed, "id")
+    texts = docs.where(may_be_in(groups.select("id"), "doc_id")).select(F.col("doc_id").alias("id"), "text").join(placed, "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +207,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     sets = checkpointed(described(docs.where("length(text) > 0"), depth))
     copies = checkpointed(sets.groupBy("set").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
     firsts = sets.join(copies.select("set", F.col("id").alias("doc_id")), ["set", "doc_id"]).dropDuplicates(["doc_id"])
-    groups = components(meetings(firsts)).join(copies.select("id", "copies"), "id")
+    groups = checkpointed(components(meetings(firsts)).join(copies.select("id", "copies"), "id"))
     found = checkpointed(exact_links(docs, groups))
     classes = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -221,12 +221,14 @@ def group_similar(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without those whose class has a smaller id; of rows with equal id and text, one stays."""
     classes = checkpointed(group_similar(docs))
-    out = docs.join(classes.where("doc_id <> class_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = checkpointed(classes.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if not repeated.isEmpty():
-        once = out.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-        out = out.join(repeated, "doc_id", "left_anti").unionByName(once)
-    return out.select(docs.columns)
+    others = classes.where("doc_id <> class_id").select("doc_id")
+    repeated = classes.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    named = checkpointed(others.withColumn("stays", F.lit(False)).union(repeated.withColumn("stays", F.lit(True))))
+    named = checkpointed(named.groupBy("doc_id").agg(F.min("stays").alias("stays")))
+    maybe = F.coalesce(may_be_in(named.select("doc_id"), "doc_id"), F.lit(False)) & F.col("doc_id").isNotNull()
+    left = docs.where(maybe).join(named.select("doc_id"), "doc_id", "left_anti")
+    once = docs.where(maybe).join(named.where("stays").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.where(~maybe).unionByName(left).unionByName(once)
 
 
 def similarity_report(spark: SparkSession, source_dir: str) -> DataFrame:

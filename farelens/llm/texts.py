@@ -36,6 +36,29 @@ def fold(parts: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0))
 
 
+#: Bits of the filter that keeps texts without a wanted id out of a shuffle.
+FILTER_BITS = 1 << 23
+
+
+def may_be_in(ids: DataFrame, column: str) -> Column:
+    """Whether a row's ``column`` may be one of ``ids``, a table with one column; never false for one that is.
+
+    The filter has a fixed size. With very many ids it lets more rows pass, so an exact join must follow.
+    """
+    place = F.pmod(F.xxhash64(F.col(column).cast("bigint")), F.lit(FILTER_BITS)).cast("int")
+    found = ids.select(F.col(ids.columns[0]).alias(column)).select(place.alias("place")).distinct().toArrow()
+    bits = np.zeros(FILTER_BITS, bool)
+    bits[found["place"].to_numpy()] = True
+    shared = ids.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    @F.pandas_udf(T.BooleanType())
+    def check(places):
+        at = places.to_numpy()
+        return places.__class__((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    return check(place)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``limit`` bytes."""
     if not batch.num_rows:

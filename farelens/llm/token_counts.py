@@ -29,7 +29,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Longest input of the models that the counts are for.
 TOKEN_LIMIT = 512
 #: Distinct words that a worker remembers; then it starts anew.
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 600_000
 
 #: Character classes: letters (those of 's 't 'm 'd, 're 've, 'll apart), digits, space, other white space, rest, end of text.
 LETTER, SHORT, R_OR_V, L, E, DIGIT, SPACE, WHITE, OTHER, QUOTE, END = range(11)

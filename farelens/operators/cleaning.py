@@ -74,11 +74,6 @@ def clean_journeys(raw: DataFrame, rules: Sequence[str] = RULE_NAMES, wrap_bus:
     )
 
 
-def split_networks(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split clean journeys into (bus, rail); rail is every non-bus mode."""
-    return clean.filter(F.col("network") == "bus"), clean.filter(F.col("network") == "rail")
-
-
 def rail_journeys(raw: DataFrame) -> DataFrame:
     """Clean rail journeys of a raw table."""
     return clean_journeys(raw).filter(F.col("network") == "rail")
@@ -89,16 +84,6 @@ def group_modes(clean: DataFrame, keep: Sequence[str] = CHART_KEEP) -> DataFrame
     return clean.withColumn("mode_chart", chart_group(keep=keep))
 
 
-def with_chart_group(clean: DataFrame) -> DataFrame:
-    """Add ``mode_chart``: Bus, Underground or Other rail."""
-    return group_modes(clean)
-
-
-def all_journeys(bus: DataFrame, rail: DataFrame) -> DataFrame:
-    """Bus and rail journeys together again, duplicates kept."""
-    return bus.unionByName(rail)
-
-
 def audit_items(rules: Sequence[str] = RULE_NAMES) -> list[str]:
     """Items of the cleaning audit, in report order."""
     return list(rules) + ["removed", "remaining", "bus", "rail"]

@@ -33,8 +33,10 @@ def fit_forest(
     num_trees: int = 50,
     max_depth: int = 6,
     seed: int = 42,
-) -> RandomForestRegressionModel:
-    """Average of ``num_trees`` regression trees on bootstrap samples of ``train``."""
+) -> RandomForestRegressionModel | None:
+    """Average of ``num_trees`` regression trees on bootstrap samples of ``train``; none without rows."""
+    if train.isEmpty():
+        return None
     data = assemble(train, features).select("features", F.col(target).cast("double").alias("label"))
     rf = RandomForestRegressor(
         featuresCol="features",
@@ -50,7 +52,9 @@ def fit_forest(
 
 
 def predict(model: RandomForestRegressionModel, df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """``df`` with a ``predicted`` column."""
+    """``df`` with a ``predicted`` column, null without a model."""
+    if model is None:
+        return df.withColumn("predicted", F.lit(None).cast("double"))
     scored = model.transform(assemble(df, features))
     return scored.drop("features").withColumnRenamed("prediction", "predicted")
 
@@ -76,6 +80,8 @@ def station_shap(
     background (a bounded sample of training rows) is packed into one array by
     a scalar subquery and exploded against every station and subset.
     """
+    if model is None:
+        return points.select("station", F.lit("").alias("feature"), F.lit(0.0).alias("value"), F.lit(0.0).alias("phi")).limit(0)
     p = len(features)
     if p > MAX_SHAP_FEATURES:
         raise ValueError(f"{p} features make {2 ** p} subsets; at most {MAX_SHAP_FEATURES} are supported")

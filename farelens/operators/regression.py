@@ -63,10 +63,6 @@ def holdout_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42) -> D
     )
 
 
-def with_split(frame: DataFrame, split: DataFrame) -> DataFrame:
-    return frame.join(split, "station")
-
-
 def scaling_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row: mean and population sd of each feature (sd 0 replaced by 1)."""
     aggs = []
@@ -87,11 +83,8 @@ def standardize(df: DataFrame, stats_row: dict, features: Sequence[str], prefix:
 
 
 def collect_stats(stats: DataFrame) -> dict:
-    """The single row of :func:`scaling_stats` as a dict."""
-    row = stats.first()
-    if row is None or row[0] is None:
-        raise ValueError("no rows to compute scaling statistics from")
-    return row.asDict()
+    """The single row of :func:`scaling_stats` as a dict; without stations, means are 0."""
+    return {name: 0.0 if value is None else value for name, value in stats.first().asDict().items()}
 
 
 def normal_equation_sums(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
@@ -115,7 +108,7 @@ def solve_min_norm(sums: dict, p: int) -> tuple[float, np.ndarray]:
     """
     n = float(sums["n"])
     if n == 0:
-        raise ValueError("no training rows")
+        return 0.0, np.zeros(p)
     mx = np.array([sums[f"s{i}"] for i in range(p)], dtype=float) / n
     my = float(sums["sy"]) / n
     xx = np.zeros((p, p))
@@ -166,8 +159,3 @@ def regression_metrics(predictions: DataFrame, group: str, actual: str = "actual
         .otherwise(F.lit(0.0))
     )
     return agg.select(group, F.sqrt("mse").alias("rmse"), r2.alias("r2"))
-
-
-def ceil_test(n: int, test_size: float = 0.2) -> int:
-    """Test rows of a split of ``n`` stations."""
-    return int(math.ceil(n * test_size - 1e-9))

@@ -22,7 +22,6 @@ from farelens.operators.regression import collect_stats, scaling_stats, standard
 from farelens.schema import MODEL_FEATURES
 
 Z = tuple("z_" + f for f in MODEL_FEATURES)
-MAX_REFINE = 100
 
 
 def zscore_points(frame: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -46,22 +45,29 @@ def assign(points: DataFrame, centers: Sequence[Sequence[float]], cols: Sequence
     ).drop("_best")
 
 
-def member_means(assigned: DataFrame, cols: Sequence[str] = Z) -> dict[int, list[float]]:
-    """Centroid (member mean) of each non-empty cluster; at most k rows reach the driver."""
-    rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-    return {int(r["cluster"]): [float(r[c]) for c in cols] for r in rows}
+def lloyd_refine(points: DataFrame, centers: list[list[float]], k: int, cols: Sequence[str] = Z) -> tuple[DataFrame, list[list[float]]]:
+    """Alternate assignment and member means until no station changes its cluster.
 
-
-def lloyd_refine(points: DataFrame, centers: list[list[float]], cols: Sequence[str] = Z) -> tuple[DataFrame, list[list[float]]]:
-    """Alternate assignment and member means until the centroids stop moving."""
-    for _ in range(MAX_REFINE):
+    ``points`` must hold at least ``k`` distinct points. Whenever a cluster is
+    missing or empty, the point farthest from its centroid becomes a new one.
+    """
+    before = None
+    while True:
         assigned = assign(points, centers, cols)
-        means = member_means(assigned, cols)
-        new = [means.get(i, centers[i]) for i in range(len(centers))]
-        if new == centers:
-            break
-        centers = new
-    return assign(points, centers, cols), centers
+        moved = F.lit(True)
+        if before is not None:
+            was = F.array_min(F.array(*[F.struct(_sq_dist(c, cols).alias("d2"), F.lit(i).alias("c")) for i, c in enumerate(before)]))
+            moved = was["c"] != F.col("cluster")
+        sums = [F.avg(c).alias(c) for c in cols]
+        rows = assigned.groupBy("cluster").agg(*sums, F.bool_or(moved).alias("moved")).orderBy("cluster").collect()
+        means = [[float(r[c]) for c in cols] for r in rows]
+        if len(means) < k:
+            far = assigned.agg(F.max(F.struct("distance", *cols))).first()[0]
+            before, centers = None, [*means, [float(far[c]) for c in cols]]
+        elif any(r["moved"] for r in rows):
+            before, centers = centers, means
+        else:
+            return assigned, centers
 
 
 def _distinct_points(points: DataFrame, cols: Sequence[str]) -> int:
@@ -72,12 +78,12 @@ def kmeans_fit(points: DataFrame, k: int = 4, seed: int = 42, cols: Sequence[str
     """MLlib k-means seeded, then refined to a fixed point. Returns (assigned, centres)."""
     k_eff = min(k, _distinct_points(points, cols))
     if k_eff <= 1:
-        mean = [float(v) for v in points.agg(*[F.avg(c) for c in cols]).first()]
+        mean = [float(v or 0) for v in points.agg(*[F.avg(c) for c in cols]).first()]
         return assign(points, [mean], cols), [mean]
     data = assemble(points, cols)
     model = KMeans(k=k_eff, seed=seed, maxIter=50, tol=1e-4, featuresCol="features").fit(data)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    return lloyd_refine(points, centers, cols)
+    return lloyd_refine(points, centers, k_eff, cols)
 
 
 def number_by_demand(assigned: DataFrame, demand: str = "total_demand") -> DataFrame:
@@ -96,7 +102,9 @@ def kmeans_stations(points: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
 
 def bisecting_stations(points: DataFrame, k: int = 4, seed: int = 42, cols: Sequence[str] = Z) -> DataFrame:
     """Divisive hierarchical clustering (bisecting k-means), numbered by demand."""
-    k_eff = max(2, min(k, _distinct_points(points, cols)))
+    k_eff = min(k, _distinct_points(points, cols))
+    if k_eff < 2:
+        return number_by_demand(kmeans_fit(points, k, seed, cols)[0])
     data = assemble(points, cols)
     model = BisectingKMeans(k=k_eff, seed=seed, featuresCol="features").fit(data)
     centers = [list(map(float, c)) for c in model.clusterCenters()]

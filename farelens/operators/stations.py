@@ -245,7 +245,7 @@ def peak_ratio_histogram(st: DataFrame, bins: int = 40, column: str = "peak_rati
     )
     lo_c = F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn"))
     hi_c = F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx"))
-    edges = stats.select(lo_c.alias("lo"), hi_c.alias("hi"), "median")
+    edges = stats.where("mn is not null").select(lo_c.alias("lo"), hi_c.alias("hi"), "median")
     lo, hi = edges.select("lo").scalar(), edges.select("hi").scalar()
     width = (hi - lo) / F.lit(bins)
     bin_of = F.least(F.floor((F.col("x") - lo) / width) + 1, F.lit(bins)).cast("int")
@@ -369,11 +369,6 @@ def top_station_flows(st: DataFrame, n: int = 20, truncate: bool = True) -> Data
     )
 
 
-def top_station_set(st: DataFrame, n: int = 20) -> DataFrame:
-    """Distinct union of the top-n origins and top-n destinations."""
-    return top_station_flows(st, n).select("station")
-
-
 def top_station_balance(flows: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` rows of ``top_station_flows`` with the largest departures + arrivals."""
     with_total = flows.withColumn("total", (F.col("departures") + F.col("arrivals")).cast("long"))

@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 from farelens.operators import cleaning as c
 from farelens.operators import quality as q
 from farelens.plans.common import clean, raw_journeys, rail, with_journeys
-from farelens.schema import CLEAN_SCHEMA
+from farelens.schema import BUS, CLEAN_SCHEMA
 from farelens.session import new_run_dir
-from farelens.sources.journeys import read_stage, write_stage
+from farelens.sources.journeys import read_stage, read_typed_csv, write_stage
 
 
 def write_clean_split(clean_df: DataFrame, out_dir: str) -> dict[str, str]:
@@ -60,6 +60,17 @@ def clean_and_split_journeys(spark: SparkSession, source_dir: str, out_dir: str
     return back
 
 
+def all_journeys(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean bus and rail journeys as CSV that other tools can read, and read both back as one table."""
+    out = out_dir or new_run_dir(spark, "exchange")
+    journeys = clean(spark, source_dir).drop("network")
+    parts = {"bus": journeys.filter(F.col("mode") == BUS), "rail": journeys.filter(F.col("mode") != BUS)}
+    for name, rows in parts.items():
+        write_stage(rows, f"{out}/{name}", "csv")
+    bus, rail_rows = (read_typed_csv(spark, f"{out}/{name}", journeys.schema) for name in parts)
+    return bus.unionByName(rail_rows)
+
+
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows hit by each cleaning rule, removed and remaining, and network sizes."""
     return c.cleaning_audit(raw_journeys(spark, source_dir))
@@ -80,6 +91,8 @@ CLEAN_AND_SPLIT_JOURNEYS_SQL = with_journeys(
     "JNYTYP, DailyCapping, FFare, DFare, RouteID, FinalProduct, mode, journey_hour, period, network FROM clean"
 )
 
+ALL_JOURNEYS_SQL = f"SELECT * EXCLUDE network FROM ({CLEAN_AND_SPLIT_JOURNEYS_SQL})"
+
 CLEANING_AUDIT_SQL = c.CLEANING_AUDIT_SQL
 
 CLEAN_MODE_COUNTS_SQL = with_journeys(

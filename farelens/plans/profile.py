@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from farelens.operators import quality as q
 from farelens.plans.common import raw_journeys
 from farelens.session import new_run_dir
-from farelens.sources.journeys import write_stage
+from farelens.sources.journeys import table_path, write_stage
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per raw column: position, name, type and null count, with the row count."""
-    return q.profile_columns(raw_journeys(spark, source_dir))
+    """Per column that the raw table really has: position, name, type and null count, with the row count."""
+    return q.profile_columns(spark.read.parquet(table_path(source_dir, "journeys")))
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three raw journeys as they are, for a first look at the export."""
+    return q.preview_rows(raw_journeys(spark, source_dir))
 
 
 def mode_counts(spark: SparkSession, source_dir: str) -> DataFrame:

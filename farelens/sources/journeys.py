@@ -43,14 +43,15 @@ def table_path(source_dir: str, name: str) -> str:
 def read_journeys(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw journeys with the declared 16-column schema.
 
-    Parquet is read with the declared schema, so a column missing from a file
-    is an error rather than silently inferred. CSV goes through
+    A table without one of the declared columns is an error. CSV goes through
     :func:`read_journeys_csv`.
     """
     if fmt == "csv":
         return read_journeys_csv(spark, path)
-    df = spark.read.schema(RAW_SCHEMA).format(fmt).load(path)
-    return df.select(*RAW_NAMES)
+    found = spark.read.format(fmt).load(path).columns
+    if missing := [name for name in RAW_NAMES if name not in found]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(RAW_SCHEMA).format(fmt).load(path).select(*RAW_NAMES)
 
 
 def read_journeys_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -58,23 +59,27 @@ def read_journeys_csv(spark: SparkSession, path: str) -> DataFrame:
 
     The header is checked against the declared columns (a reordered file is an
     error, because Spark binds a schema by position), and the usual missing
-    value tokens such as ``NA`` become null. Fields are read as text, then cast
-    with ``try_cast`` so a malformed integer becomes null instead of failing.
+    value tokens such as ``NA`` become null. A malformed integer is an error.
     """
-    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in RAW_NAMES])
-    raw = (
-        spark.read.option("header", "true")
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .schema(text_schema)
-        .csv(path)
-    )
+    return read_typed_csv(spark, path, RAW_SCHEMA)
+
+
+#: Quotes as other tools write and read them: doubled inside quotes, and no other escape.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV files with the header and the text or integer columns of ``schema``; missing-value tokens become null."""
+    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in schema.fieldNames()])
+    reader = spark.read.options(**CSV_OPTIONS, multiLine="true", enforceSchema="false", mode="FAILFAST", maxCharsPerColumn="-1")
+    raw = reader.schema(text_schema).csv(path)
     cols = []
-    for field in RAW_SCHEMA.fields:
+    for field in schema.fields:
         c = F.col(field.name)
         c = F.when(c.isin(*MISSING_TOKENS), F.lit(None)).otherwise(c)
         if not isinstance(field.dataType, T.StringType):
-            c = c.try_cast(field.dataType)
+            bad = F.raise_error(F.concat(F.lit(f"not an integer in {field.name}: "), c)).cast(field.dataType)
+            c = F.when(c.isNull() | c.rlike(r"\A-?[0-9]+\z"), c.try_cast(field.dataType)).otherwise(bad)
         cols.append(c.alias(field.name))
     return raw.select(*cols)
 
@@ -88,7 +93,7 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = Non
     """Read back a stage table written by :func:`write_stage`."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_OPTIONS, multiLine="true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
@@ -104,7 +109,7 @@ def write_stage(
     """Write a stage table, replacing an earlier version at ``path``."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -26,6 +26,14 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or no rows if nothing was written there yet; any other fault is an error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 COMMITS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), False)])
 
 
@@ -36,11 +44,7 @@ def record_commit(spark: SparkSession, root: str, batch_id: int) -> None:
 
 def last_commit(spark: SparkSession, root: str) -> int | None:
     """The latest finished batch under ``root``, or None before the first one."""
-    try:
-        row = spark.read.schema(COMMITS_SCHEMA).parquet(f"{root}/commits").agg(F.max("batch_id")).first()
-    except Exception:
-        return None
-    return None if row is None or row[0] is None else int(row[0])
+    return read_or_empty(spark, f"{root}/commits", COMMITS_SCHEMA).agg(F.max("batch_id")).first()[0]
 
 
 def run_available(query_builder: Callable[[], object]) -> None:

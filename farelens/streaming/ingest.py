@@ -29,7 +29,7 @@ from farelens.sources.export_files import (
     file_headers,
     parse_lines,
 )
-from farelens.streaming.common import last_commit, one_file_glob, read_stream, record_commit, run_available
+from farelens.streaming.common import last_commit, one_file_glob, read_or_empty, read_stream, record_commit, run_available
 
 HEADERS_SCHEMA = T.StructType(
     [
@@ -40,13 +40,6 @@ HEADERS_SCHEMA = T.StructType(
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def ingest_sink(root: str):
     """foreachBatch function of the ingest stream, writing under ``root``."""
 
@@ -57,13 +50,13 @@ def ingest_sink(root: str):
             f"{root}/headers/batch_id={batch_id}"
         )
         headers = (
-            _read_or_empty(spark, f"{root}/headers", HEADERS_SCHEMA)
+            read_or_empty(spark, f"{root}/headers", HEADERS_SCHEMA)
             .filter(F.col("batch_id") <= batch_id)
             .groupBy("file_name")
             .agg(F.bool_and("header_ok").alias("header_ok"))
         )
         previous = (
-            _read_or_empty(spark, f"{root}/pending/{batch_id - 1}", EXPORT_LINES_SCHEMA)
+            spark.read.schema(EXPORT_LINES_SCHEMA).parquet(f"{root}/pending/{batch_id - 1}")
             if batch_id > 0
             else spark.createDataFrame([], EXPORT_LINES_SCHEMA)
         )
@@ -95,7 +88,7 @@ def _committed(spark: SparkSession, root: str, name: str, schema: T.StructType)
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     if n is None:
         return spark.createDataFrame([], schema)
-    df = _read_or_empty(spark, f"{root}/{name}", with_batch)
+    df = read_or_empty(spark, f"{root}/{name}", with_batch)
     return df.filter(F.col("batch_id") <= n).select(*schema.fieldNames())
 
 
@@ -115,7 +108,7 @@ def held_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     n = last_commit(spark, root)
     if n is None:
         return spark.createDataFrame([], EXPORT_LINES_SCHEMA)
-    return _read_or_empty(spark, f"{root}/pending/{n}", EXPORT_LINES_SCHEMA)
+    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(f"{root}/pending/{n}")
 
 
 def stream_export_ingest(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,16 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same_rows, duck, table_dir
 
-from farelens.plans import cleaning, demand, models, od, profile, station_reports
+from farelens.plans import breakdowns, cleaning, demand, models, od, profile, station_reports
 
 CASES = {
+    "fare_product_mix": (breakdowns.fare_product_mix, breakdowns.FARE_PRODUCT_MIX_SQL),
+    "bus_route_demand": (breakdowns.bus_route_demand, breakdowns.BUS_ROUTE_DEMAND_SQL),
+    "demand_concentration": (breakdowns.demand_concentration, breakdowns.DEMAND_CONCENTRATION_SQL),
+    "corridor_day_imbalance": (breakdowns.corridor_day_imbalance, breakdowns.CORRIDOR_DAY_IMBALANCE_SQL),
+    "od_travel_times": (breakdowns.od_travel_times, breakdowns.OD_TRAVEL_TIMES_SQL),
+    "station_zone_demand": (breakdowns.station_zone_demand, breakdowns.STATION_ZONE_DEMAND_SQL),
+    "all_journeys": (cleaning.all_journeys, cleaning.ALL_JOURNEYS_SQL),
     "clean_and_split_journeys": (cleaning.clean_rows, cleaning.CLEAN_AND_SPLIT_JOURNEYS_SQL),
     "cleaning_audit": (cleaning.cleaning_audit, cleaning.CLEANING_AUDIT_SQL),
     "clean_mode_counts": (cleaning.clean_mode_counts, cleaning.CLEAN_MODE_COUNTS_SQL),

@@ -280,3 +280,27 @@ def boundary_stations(assigned: DataFrame, n: int = 20, cols: Sequence[str] = Z)
         F.col("second_cluster").cast("int"),
         F.col("gap").cast("double"),
     )
+
+
+def similar_stations(points: DataFrame, n: int = 5, cols: Sequence[str] = Z, block_size: int = 2048) -> DataFrame:
+    """The ``n`` nearest other stations of each station by Euclidean distance, ties to the smaller name.
+
+    Every station meets packed blocks of at most about ``block_size`` points and
+    keeps its ``n`` nearest of each block, so no row per pair of stations is produced.
+    """
+    vec = F.array(*[F.col(c).cast("double") for c in cols])
+    pts = points.select("station", vec.alias("v"))
+    count = -(-points.count() // block_size) or 1
+    block = F.pmod(F.xxhash64("station"), F.lit(count)).cast("int")
+    blocks = pts.groupBy(block.alias("block")).agg(F.collect_list(F.struct("station", "v")).alias("others"))
+    met = pts.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).join(blocks, "block")
+
+    def peer(other: Column) -> Column:
+        squares = F.zip_with(other["v"], F.col("v"), lambda a, b: (a - b) * (a - b))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+        return F.struct(distance.alias("distance"), other["station"].alias("similar_station"))
+
+    others = F.filter("others", lambda other: other["station"] != F.col("station"))
+    near = met.select("station", F.inline(F.slice(F.array_sort(F.transform(others, peer)), 1, n)))
+    rank = F.row_number().over(Window.partitionBy("station").orderBy("distance", "similar_station"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= n).select("station", "rank", "similar_station", "distance")

@@ -147,6 +147,11 @@ def boundary_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     return sg.boundary_stations(segment(spark, source_dir).clusters)
 
 
+def similar_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each station, the five stations structurally most like it."""
+    return sg.similar_stations(rg.materialise(sg.zscore_points(model_inputs(spark, source_dir).frame)))
+
+
 def station_archetype_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each station with its cluster, archetype and key features."""
     return archetype_map(segment(spark, source_dir))

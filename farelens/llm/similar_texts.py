@@ -2,9 +2,10 @@
 
 Every set follows paths of sampled members: at each step it goes on with the
 few members that a hash of the path so far selects. Alike sets share members,
-so they choose some of the same paths and meet in small buckets. Repeated runs
-raise the share of pairs that meet. Sketches then drop chance meetings, and
-whole sets are compared within what is left.
+so they choose some of the same paths and meet in small buckets; large ones are
+split by further steps. Repeated runs raise the share of pairs that meet. All
+sets of a bucket are compared by their sketches, which drops chance meetings,
+and whole sets are compared within what is left.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ BRANCHES = 1.6
 #: Slots of a sketch, and the share of equal slots from which two sets are compared exactly.
 SLOTS = 128
 ALIKE = 0.65
+#: Sets on a path from which on it is split by further steps, and the steps that each set then takes.
+BUCKET = 256
+STEPS = 4
 #: Sets compared at once; a larger group is compared block by block.
 BLOCK = 1024
 MEMBER = np.uint64((1 << 48) - 1)
@@ -113,9 +117,81 @@ def described(docs: DataFrame, depth: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, set bigint, paths array<bigint>, sketch binary")
 
 
-def meetings(sets: DataFrame) -> DataFrame:
-    """Pairs of sets that share a path, each set with the least and the greatest one on it, if their sketches are alike."""
-    on = sets.select("doc_id", F.explode(F.array_distinct("paths")).alias("path"))
+def same_set(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether each two sketches are alike enough for their sets to be compared."""
+    return ((x == y) & (x > 0)).sum(1) >= ALIKE * ((x > 0) | (y > 0)).sum(1)
+
+
+def chains(key: np.ndarray, group: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Compare all rows of each key, which stand together: pairs of alike rows that connect whatever isn't connected yet.
+
+    Rows of one group, and those that earlier pairs connect, aren't compared again, so many copies give few pairs.
+    """
+    n, end = len(key), np.searchsorted(key, key, "right")
+    _, first, root = np.unique(group, return_index=True, return_inverse=True)
+    root, at, out = first[root], np.arange(n), []
+    for step in range(1, n):
+        at = at[at + step < end[at]]
+        if not len(at):
+            break
+        apart = at[root[at] != root[at + step]]
+        found = [part[same_set(sketch[part], sketch[part + step])] for part in np.array_split(apart, len(apart) // 8192 + 1)]
+        one = np.concatenate(found)
+        if len(one):
+            out.append((one, one + step))
+            x, y = root[one], root[one + step]
+            up = np.arange(n)
+            np.minimum.at(up, np.maximum(x, y), np.minimum(x, y))
+            while (up[up] != up).any():
+                up = up[up]
+            root = up[root]
+    return tuple(np.concatenate(x) for x in zip(*out)) if out else (at[:0], at[:0])
+
+
+def compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by ``key``, pairs of documents with alike sketches that connect all groups with such documents on a key."""
+    held: list[pa.RecordBatch] = []
+
+    def pairs(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows)
+        doc = table["doc_id"].to_numpy()
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+        a, b = chains(table["key"].to_numpy(), table["group"].to_numpy(), sketch)
+        return pa.RecordBatch.from_arrays([pa.array(doc[a]), pa.array(doc[b])], ["a", "b"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column("key").to_numpy()
+        cut = int(np.searchsorted(key, key[-1]))  # the last key may go on in the next batch
+        if held and (cut or held[-1].column("key")[-1].as_py() != key[0]):
+            yield pairs([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pairs([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield pairs(held)
+
+
+def further_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One more step of each path, to the least members in ``STEPS`` slots that the path selects."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        path = batch.column("path").to_numpy().view(np.uint64)
+        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SLOTS)
+        begin = mix(path + SEEDS[0])
+        for k in range(STEPS):  # an odd stride never selects a slot twice
+            slot = ((begin + np.uint64(k) * (begin >> np.uint64(32) | np.uint64(1))) % np.uint64(SLOTS)).astype(np.int64)
+            member = sketch[np.arange(len(path)), slot].astype(np.uint64)
+            on = mix(path * SEEDS[1] + slot.astype(np.uint64) * np.uint64(256) + member)
+            columns = [batch.column("doc_id"), batch.column("group"), pa.array(on.view(np.int64)), batch.column("n")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "group", "path", "before"])
+
+
+def first_meetings(on: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of alike sets, each set with the least and the greatest one on each of its paths: most copies, at little cost."""
     ends = on.groupBy("path").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     met = on.join(ends, "path").select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     met = met.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -125,12 +201,42 @@ def meetings(sets: DataFrame) -> DataFrame:
     @F.pandas_udf(T.BooleanType())
     def alike(x, y):
         a, b = (np.frombuffer(b"".join(map(bytes, s)), np.uint8).reshape(-1, SLOTS) for s in (x, y))
-        same, used = ((a == b) & (a > 0)).sum(1), ((a > 0) | (b > 0)).sum(1)
-        return x.__class__(same >= ALIKE * used)
+        return x.__class__(same_set(a, b))
 
     return met.where(alike("sketch_a", "sketch_b")).select("a", "b")
 
 
+def meetings(sets: DataFrame) -> DataFrame:
+    """Pairs of sets with a common path and alike sketches; they connect all such sets.
+
+    All sets on a path are compared, except those connected by their first
+    meetings. Where they are many, each goes on by further steps until few are
+    left together. Sets that stay together, such as those of many near copies,
+    are compared block by block.
+    """
+    path = F.explode(F.array_distinct("paths")).alias("path")
+    found = checkpointed(first_meetings(sets.select("doc_id", path), sets))
+    grouped = sets.join(components(found).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    grouped = checkpointed(grouped.select("doc_id", F.coalesce("root", "doc_id").alias("group"), "paths", "sketch"))
+    sketch = grouped.select("doc_id", "sketch")
+    on = grouped.select("doc_id", "group", path, F.lit(None).cast("bigint").alias("before"))
+    while True:
+        sizes = on.groupBy("path").agg(F.count("*").alias("n"), F.max("before").alias("before"), F.min("group").alias("a"), F.max("group").alias("b"))
+        sizes = sizes.where("a < b").drop("a", "b")  # a single group is connected already
+        met = checkpointed(on.select("doc_id", "group", "path").join(sizes, "path"))
+        done = (F.col("n") <= BUCKET) | F.coalesce(F.col("n") > F.col("before") / 2, F.lit(False))
+        blocks = F.when(F.col("n") <= BUCKET, 1).otherwise(F.ceil(F.col("n") / BLOCK)).cast("int")
+        placed = met.where(done).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        placed = placed.join(sketch, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        key = F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")).alias("key")
+        rows = placed.select(key, "doc_id", "group", "sketch").repartition("key").sortWithinPartitions("key")
+        found = found.union(checkpointed(rows.mapInArrow(compare_buckets, "a bigint, b bigint").distinct()))
+        large = met.where(~done)
+        if large.isEmpty():
+            return found
+        on = checkpointed(large.join(sketch, "doc_id").mapInArrow(further_paths, "doc_id bigint, group bigint, path bigint, before bigint"))
+
+
 def linked(members: list[np.ndarray]) -> np.ndarray:
     """Which pairs of sets have at least the similarity sought, as a square of booleans."""
     size = np.array([len(m) for m in members])

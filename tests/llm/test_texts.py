@@ -105,6 +105,17 @@ def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 19)}
 
 
+def test_near_copies_made_of_frequent_passages(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BUCKET", 64)
+    rng = random.Random(4)
+    common = [made_up(40, 1000 + k) for k in range(20)]
+    texts = [" ".join(rng.sample(common, 4)) for _ in range(2000)]
+    texts += [f"{texts[k]} end{k} of it" for k in range(100)]
+    ids = rng.sample(range(10_000), len(texts))
+    found = {r.doc_id: r.class_id for r in similar_texts.group_similar(spark.createDataFrame(zip(ids, texts), "doc_id bigint, text string")).collect()}
+    assert sum(found[ids[k]] == found[ids[2000 + k]] for k in range(100)) >= 99
+
+
 @pytest.mark.parametrize("edges", [[(k, k + 1) for k in range(40)], [(5, 1), (5, 2)], [(9, 9), (None, 3)], [(k % 7, k) for k in range(60)]])
 def test_components(spark, edges):
     group: dict[int, set] = {}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.llm.merges import Merges, path
-from farelens.llm.texts import BYTE_VALUES, annotate, documents, mix, powers, utf8
+from farelens.llm.texts import annotate, documents, span_hashes, utf8
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
@@ -62,10 +62,7 @@ class Pieces:
         begins[at[:-1][at[:-1] < len(data)]] = True
         start = np.flatnonzero(begins)
         end = np.append(start[1:], len(data)) if len(start) else start
-        up, down = powers(len(data))
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-        words, one, where = np.unique(mix((sums[end] - sums[start]) * down[start]), return_index=True, return_inverse=True)
+        words, one, where = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
         each = self.words(words.tolist(), data, start[one], end[one])
         size = np.fromiter(map(len, each), np.int64, len(each)) // 2
         ids = gather(np.frombuffer(b"".join(each), np.uint16), np.cumsum(size) - size, size, where)

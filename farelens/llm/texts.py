@@ -7,6 +7,7 @@ word costs two look-ups, whatever its length.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -133,6 +134,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _Powers.up, _Powers.down
 
 
+#: Prefix sums can't tell some longer spans apart, so those get a digest.
+LONG_SPAN = 1000
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -164,9 +167,20 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte bounds of all words; no word spans two texts."""
-    inside = ~SPACES[data]
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """Hash of each span of bytes; ``value`` gives bytes that count as equal one value."""
+    up, down = powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(value[data] * up[: len(data)], out=sums[1:])
+    out = mix((sums[end] - sums[start]) * down[start])
+    for k in np.flatnonzero(end - start > LONG_SPAN):
+        out[k] = int.from_bytes(hashlib.blake2b(value[data[start[k] : end[k]]].tobytes(), digest_size=8).digest(), "little")
+    return out
+
+
+def bounds(data: np.ndarray, at: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Byte bounds of all words, the runs without a byte of ``gaps``; no word spans two texts."""
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     before, after = np.zeros_like(inside), np.zeros_like(inside)
@@ -174,15 +188,12 @@ def bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
 
 
-def words(texts: pa.Array, ignore_case: bool = True) -> Words:
+def words(texts: pa.Array, ignore_case: bool = True, gaps: np.ndarray = SPACES) -> Words:
     """Split texts into words; ``ignore_case`` makes the hash ignore the case of A to Z."""
     data, at = utf8(texts)
-    start, end = bounds(data, at)
-    value = BYTE_VALUES[LOWER] if ignore_case else BYTE_VALUES
-    up, down = powers(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(value[data] * up[: len(data)], out=sums[1:])
-    return Words(data, start, end, mix((sums[end] - sums[start]) * down[start]), np.searchsorted(start, at))
+    start, end = bounds(data, at, gaps)
+    hashes = span_hashes(data, start, end, BYTE_VALUES[LOWER] if ignore_case else BYTE_VALUES)
+    return Words(data, start, end, hashes, np.searchsorted(start, at))
 
 
 def shingles(w: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

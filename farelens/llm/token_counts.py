@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from farelens.llm.automata import states
 from farelens.llm.merges import Merges
-from farelens.llm.texts import BYTE_VALUES, annotate, documents, mix, powers, utf8
+from farelens.llm.texts import annotate, documents, span_hashes, utf8
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Longest input of the models that the counts are for.
@@ -126,11 +126,8 @@ class TokenCounter:
         first = (begins & 1).astype(bool)
         first[:-1] |= (begins[1:] & 2).astype(bool)
         start = byte[np.delete(first, ends + np.arange(len(ends)))]
-        up, down = powers(len(data))
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
         end = np.append(start[1:], len(data))
-        words, one, where = np.unique(mix((sums[end] - sums[start]) * down[start]), return_index=True, return_inverse=True)
+        words, one, where = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
         each = np.append(0, np.cumsum(self.lengths(words.tolist(), data, start[one], end[one])[where]))
         return np.diff(each[np.searchsorted(start, at)])
 

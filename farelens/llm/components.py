@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from farelens.session import checkpointed
 
 
+#: Edges that one task handles at least; small graphs need few files.
+EDGES = 1 << 18
+
+
 def stars(edges: DataFrame) -> DataFrame:
     """Link the neighbours of each node, and the node itself, to the least of them."""
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -30,6 +34,6 @@ def components(edges: DataFrame) -> DataFrame:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
-        state = now
-        edges = checkpointed(stars(edges))
+        state, parts = now, 1 + now[0] // EDGES
+        edges = checkpointed(stars(edges.coalesce(parts)).coalesce(parts))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())

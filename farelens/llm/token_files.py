@@ -151,7 +151,7 @@ def read_token_files(spark: SparkSession, path: str, ids: bool = True) -> DataFr
     rows = spark.read.parquet(path)
     sizes = rows.groupBy("part").agg(F.max(F.col("start") + F.col("n_tokens")).alias("size"))  # one row for each file
     before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rows = rows.join(sizes.select("part", before.alias("before")), "part")
+    rows = rows.join(F.broadcast(sizes.select("part", before.alias("before"))), "part")
     return rows.select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", *["ids"] * ids)
 
 

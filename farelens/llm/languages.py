@@ -8,6 +8,7 @@ penalty for each change, then labels spans of words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +24,21 @@ SWITCH = 6.0
 #: Share of a language's letters that must be in a script for the language to be written in it.
 WRITTEN = 0.02
 UNKNOWN = "und"
-#: First code point of each script range, and the script: none, Latin, Greek, Cyrillic, Hebrew, Arabic, Indic, Thai, Kana, Han, Hangul.
+#: First code point of each script range, and the script: Latin, Greek, Cyrillic, Hebrew, Arabic, Indic, Thai, Kana, Han, Hangul, other.
 RANGES = (
-    (0x0000, 0), (0x0041, 1), (0x005B, 0), (0x0061, 1), (0x007B, 0), (0x00C0, 1), (0x0370, 2), (0x0400, 3), (0x0530, 0),
-    (0x0590, 4), (0x0600, 5), (0x0900, 6), (0x0E00, 7), (0x0E80, 0), (0x3040, 8), (0x3100, 0), (0x3400, 9), (0xA000, 0),
-    (0xAC00, 10), (0xD7B0, 0),
+    (0x0000, 1), (0x0370, 2), (0x0400, 3), (0x0530, 11), (0x0590, 4), (0x0600, 5), (0x0900, 6), (0x0E00, 7), (0x0E80, 11),
+    (0x3040, 8), (0x3100, 11), (0x3400, 9), (0xA000, 11), (0xAC00, 10), (0xD7B0, 11),
 )
-SCRIPTS = 11
+SCRIPTS = 12
 
 
-def lead_scripts() -> np.ndarray:
-    """The script of a character by its first two bytes, as far as these tell it."""
+@lru_cache(maxsize=1)
+def letter_scripts() -> np.ndarray:
+    """The script of each code point that is a letter, 0 for all others."""
+    points = np.arange(0x110000)
     first, script = np.array([a for a, _ in RANGES]), np.array([s for _, s in RANGES], np.uint8)
-    out = np.zeros(1 << 16, np.uint8)
-    for a in range(0x80):
-        out[a << 8 : (a + 1) << 8] = script[np.searchsorted(first, a, "right") - 1]
-    for a in range(0xC2, 0xF0):
-        for b in range(0x80, 0xC0):
-            code = (a & 31) << 6 | b & 63 if a < 0xE0 else (a & 15) << 12 | (b & 63) << 6
-            out[a << 8 | b] = script[np.searchsorted(first, code, "right") - 1]
-    return out
-
-
-BY_LEAD = lead_scripts()
+    letters = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, len(points))
+    return np.where(letters, script[np.searchsorted(first, points, "right") - 1], np.uint8(0))
 
 
 def triples(data: np.ndarray) -> np.ndarray:
@@ -58,10 +51,11 @@ def triples(data: np.ndarray) -> np.ndarray:
 
 
 def scripts(data: np.ndarray) -> np.ndarray:
-    """The script of the character that begins at each byte; 0 for none and for other bytes."""
-    two = data.astype(np.uint16) << 8
-    two[:-1] |= data[1:]
-    return BY_LEAD[two]
+    """The script of the letter that begins at each byte; 0 for other characters and bytes."""
+    out = np.zeros(len(data), np.uint8)
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    out[(data & 0xC0) != 0x80] = letter_scripts()[points]
+    return out
 
 
 def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -178,9 +172,6 @@ def find_languages(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarr
         n, text = len(texts), np.repeat(np.arange(len(texts)), np.diff(first))
         votes = np.bincount(text * max(1, len(names)) + labels, letters, n * max(1, len(names))).reshape(n, -1)
         total, best = votes.sum(1), votes.argmax(1)
-        for k in np.flatnonzero(total == 0):  # scripts without a range of their own
-            t = texts[int(k)].as_py()
-            total[k] = bool(names) and any(map(str.isalpha, t or ""))
         words = total[text] > 0
         change = np.ones(len(labels) + 1, bool)
         change[1:-1] = (labels[1:] != labels[:-1]) | (text[1:] != text[:-1])

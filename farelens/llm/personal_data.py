@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 
 from farelens.llm.texts import annotate, documents, rewrite
 
-#: Kinds in the order in which spans with one start are listed.
+#: Kinds in the order in which spans with one start are listed. Runs of digits are never tried in part, so long ones take no longer.
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
@@ -60,7 +60,8 @@ def iban(code: str) -> bool:
 def confirmed(kind: str, found: str) -> bool:
     """The check of a proposed span that its pattern can't state."""
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        parts = [part.lstrip("0") or "0" for part in found.split(".")]
+        return all(len(part) <= 3 and int(part) <= 255 for part in parts)
     if kind in ("card", "phone"):
         digits = re.sub(r"[^0-9]", "", found)
         return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
@@ -101,8 +102,9 @@ def emails(text: str):
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``pii``, the spans of each whole text: kind, start and end in code points, and score.
 
-    Null and empty texts have no spans. All other columns are kept, but an
-    own column named ``pii`` is replaced.
+    Null and empty texts have no spans. Repeated rows are treated alike, and
+    all stay. All other columns are kept, but an own column named ``pii`` is
+    replaced.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
@@ -118,12 +120,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each span in ``text`` by its kind in angle brackets; of overlapping spans, the union by its first kind.
 
-    ``n_chars``, where the table has it, follows the new text. A null text stays null.
+    ``n_chars``, where the table has it as a number, follows the new text. A
+    null text stays null. Repeated rows are treated alike, and all stay.
     """
 
     def change(part: pa.RecordBatch) -> pa.RecordBatch:
         texts = [t and masked(t) for t in part.column("text").to_pylist()]
-        new = {"text": texts, "n_chars": [None if t is None else len(t) for t in texts]}
+        new = {"text": texts}
+        if "n_chars" in part.schema.names and pa.types.is_integer(part.schema.field("n_chars").type):
+            new["n_chars"] = [None if t is None else len(t) for t in texts]
         return pa.RecordBatch.from_arrays(
             [pa.array(new[f.name], f.type) if f.name in new else c for f, c in zip(part.schema, part.columns)], schema=part.schema
         )

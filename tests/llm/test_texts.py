@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -267,3 +268,68 @@ def test_longest_common_extension():
     a, b = b"the same start, then this", b"the same start, then that"
     hashes = fingerprints.PrefixHashes(np.frombuffer(a + b, np.uint8))
     assert hashes.common(np.array([0, 4]), np.array([len(a), len(a)]), np.array([len(a), 20])).tolist() == [23, 0]
+
+
+def test_characters_that_are_no_letters_have_no_language(spark):
+    model = languages.learn_languages(spark.createDataFrame([("the cat sat", "en"), ("le chat dort", "fr")], "text string, lang string"))
+    others = [chr(c) for c in range(1, 0x110000) if not chr(c).isalpha() and not 0xD800 <= c < 0xE000]
+    texts = [" ".join(others[k : k + 500]) for k in range(0, len(others), 500)] + ["× ÷", "٣٤٥", "१२३", None]
+    rows = languages.find_languages(spark.createDataFrame([(t,) for t in texts], "text string"), model)
+    assert {(r.lang_pred, r.score) for r in rows.collect()} == {("und", 0.0)}
+    rows = languages.find_languages(spark.createDataFrame([("12 ꯀ",), ("the ÷ cat",)], "text string"), model)
+    assert all(r.lang_pred != "und" for r in rows.collect())
+
+
+#: The base patterns as they are stated, and the checks of what they match.
+BASE_PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def luhn_valid(digits: str) -> bool:
+    each = [int(d) if k % 2 == 0 else (2 * int(d)) % 10 + (2 * int(d)) // 10 for k, d in enumerate(reversed(digits))]
+    return sum(each) % 10 == 0
+
+
+def base_spans(text: str) -> list[tuple]:
+    found = []
+    for order, (kind, pattern) in enumerate(BASE_PATTERNS.items()):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            if (
+                kind == "email"
+                or (kind == "ip" and all(int(p) <= 255 for p in m[0].split(".")))
+                or (kind == "card" and 14 <= len(digits) <= 19 and luhn_valid(digits))
+                or (kind == "phone" and 10 <= len(digits) <= 15)
+            ):
+                found.append((m.start(), order, f"{kind}:{m.start()}:{m.end()}"))
+    return sorted(found)
+
+
+def test_personal_data_report_equals_its_patterns(spark, scratch):
+    # made-up personal data and random characters
+    rng = random.Random(8)
+    parts = ["a.b@c.de", "4111 1111 1111 1111", "10.0.0.7", "+44 20 7946 0958", "1.2.3.4.5.6.7.8", "@", "a@b@c.d%e@f.g", " ", "-", ".", "é", "0", "378282246310005"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(1500)]
+    texts += ["".join(rng.choices("01.@a+- ", k=rng.randint(0, 60))) for _ in range(1500)] + [None, texts[0]]
+    spark.createDataFrame(enumerate(texts), "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    for row in personal_data.personal_data_report(spark, scratch).collect():
+        spans = base_spans(texts[row.doc_id] or "")
+        assert row.base_sha256 == hashlib.sha256(",".join(s for _, _, s in spans).encode()).hexdigest()
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(sum(o == k for _, o, _ in spans) for k in range(4))
+        assert {s for _, _, s in spans} <= set(row.spans.split(","))
+
+
+@pytest.mark.parametrize("text", ["1" * 1_000_000, "1000." * 200_000, "1.1.1." + "0" * 1_000_000 + "1", "+" + "1 " * 500_000, "1-" * 500_000, "a" * 1_000_000 + "@"])
+def test_long_numbers_take_little_time(text):
+    begin = time.process_time()
+    personal_data.masked(text)
+    assert time.process_time() - begin < 2
+
+
+def test_a_text_column_named_like_a_count_is_kept(spark):
+    docs = spark.createDataFrame([(1, "write to a@b.cd", "many")], "doc_id bigint, text string, n_chars string")  # made-up address
+    assert personal_data.mask_personal_data(docs).first() == (1, "write to <email>", "many")

@@ -87,15 +87,15 @@ def collect_stats(stats: DataFrame) -> dict:
     return {name: 0.0 if value is None else value for name, value in stats.first().asDict().items()}
 
 
-def normal_equation_sums(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """One row of the sums needed for least squares: n, Σx, Σy, Σy², Σxxᵀ, Σxy."""
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(target).cast("double")).alias("sy"),
-            F.sum(F.col(target).cast("double") ** 2).alias("syy")]
+def normal_equation_sums(df: DataFrame, columns: Sequence[str], target: str, weight: Column | int = 1) -> DataFrame:
+    """One row of the sums needed for least squares, each row weighted: n, Σx, Σy, Σy², Σxxᵀ, Σxy."""
+    aggs = [F.sum(F.lit(weight)).alias("n"), F.sum(F.col(target).cast("double") * weight).alias("sy"),
+            F.sum(F.col(target).cast("double") ** 2 * weight).alias("syy")]
     for i, a in enumerate(columns):
-        aggs.append(F.sum(a).alias(f"s{i}"))
-        aggs.append(F.sum(F.col(a) * F.col(target)).alias(f"sxy{i}"))
+        aggs.append(F.sum(F.col(a) * weight).alias(f"s{i}"))
+        aggs.append(F.sum(F.col(a) * F.col(target) * weight).alias(f"sxy{i}"))
         for j in range(i, len(columns)):
-            aggs.append(F.sum(F.col(a) * F.col(columns[j])).alias(f"sxx{i}_{j}"))
+            aggs.append(F.sum(F.col(a) * F.col(columns[j]) * weight).alias(f"sxx{i}_{j}"))
     return df.agg(*aggs)
 
 
@@ -106,7 +106,7 @@ def solve_min_norm(sums: dict, p: int) -> tuple[float, np.ndarray]:
     below ``RANK_TOLERANCE`` × the largest treated as zero, gives the
     minimum-norm solution when the features are linearly dependent.
     """
-    n = float(sums["n"])
+    n = float(sums["n"] or 0)
     if n == 0:
         return 0.0, np.zeros(p)
     mx = np.array([sums[f"s{i}"] for i in range(p)], dtype=float) / n
@@ -132,6 +132,24 @@ def linear_prediction(intercept: float, beta: Sequence[float], columns: Sequence
     return expr
 
 
+def fit_poisson(df: DataFrame, columns: Sequence[str], target: str, rounds: int = 50) -> list[float]:
+    """Constant and slopes of the logarithm of ``target`` (positive counts) that make the counts likeliest.
+
+    Each round is one aggregate: least squares on the rows, weighted by what
+    the round before expected, until the coefficients stay as they are.
+    """
+    found, log_mean = None, F.ln(target)
+    for _ in range(rounds):
+        mean = F.exp(log_mean)
+        rows = df.withColumn("_weight", mean).withColumn("_aim", log_mean + F.col(target) / mean - 1)
+        intercept, beta = solve_min_norm(normal_equation_sums(rows, columns, "_aim", F.col("_weight")).first().asDict(), len(columns))
+        new = [float(intercept), *map(float, beta)]
+        if found and np.allclose(new, found, rtol=1e-11, atol=1e-11):
+            break
+        found, log_mean = new, linear_prediction(new[0], new[1:], columns)
+    return new
+
+
 def mean_baseline(train: DataFrame, test: DataFrame, target: str = TARGET, key: str = "station") -> DataFrame:
     """Every test row predicted the training mean of ``target`` (``key, actual, predicted``).
 

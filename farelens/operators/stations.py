@@ -204,7 +204,12 @@ def station_features(rail: DataFrame, no_departures: Column | None = None) -> Da
     figure is a scalar subquery over the checkpoint: the journeys are
     scanned once.
     """
-    counts = checkpointed(station_counts(rail_od_base(rail)))
+    return features_of_base(rail_od_base(rail), no_departures)
+
+
+def features_of_base(base: DataFrame, no_departures: Column | None = None) -> DataFrame:
+    """Station features from the counts of :func:`rail_od_base`; counts of several tables may simply follow each other."""
+    counts = checkpointed(station_counts(base))
     fallback = _first_mode(counts) if no_departures is None else no_departures
     return _known(counts).select(
         "station",
@@ -445,6 +450,20 @@ def station_register_check(rail: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def conform_names(rail: DataFrame, check: DataFrame) -> DataFrame:
+    """Replace both ends by the registered name that :func:`station_register_check` found for them; other names stay."""
+    columns = rail.columns
+    for column in ("StartStn", "EndStation"):
+        found = check.where("registered_as is not null").select(F.col("name").alias(column), F.col("registered_as").alias("_found"))
+        rail = rail.join(found, column, "left").withColumn(column, F.coalesce("_found", column)).drop("_found")
+    return rail.select(*columns)
+
+
+def unmatched_names(check: DataFrame) -> DataFrame:
+    """Unregistered names without a single match, and how often journeys use them."""
+    return check.where("registered_as is null").select("name", (F.col("departures") + F.col("arrivals")).alias("uses"))
+
+
 # DuckDB oracle of the station features, over a view ``rail`` of clean rail rows.
 STATION_FEATURES_SQL = """
 WITH ends AS (

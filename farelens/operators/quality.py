@@ -4,6 +4,10 @@ Every figure is an exact aggregate. The wide ones (column nulls, issue counts,
 weekday counts) are a single global aggregate of ``count_if`` terms that is
 then unpivoted with ``inline``: one scan, and only one row per partition
 crosses the shuffle.
+
+A row may stand for several journeys, whose number is then given as ``rows``.
+So a whole profile can start from two small tables, :func:`condensed` and
+:func:`endpoint_pairs`, instead of scanning the journeys for each figure.
 """
 
 from __future__ import annotations
@@ -17,6 +21,34 @@ from farelens.operators.stations import ranked
 from farelens.schema import BUS, NOT_APPLICABLE, UNFINISHED, UNSTARTED, WEEKDAYS, WEEKEND
 
 
+def _total(rows: Column | int, where: Column | None = None) -> Column:
+    """Number of journeys, or of those for which ``where`` holds."""
+    rows = F.lit(rows)
+    return F.coalesce(F.sum(rows if where is None else F.when(where, rows)), F.lit(0)).cast("long")
+
+
+def condensed(raw: DataFrame) -> DataFrame:
+    """Journeys counted (``rows``) by all that the figures by mode, day, hour and issue can tell apart.
+
+    Station names other than the special values become null, and minutes other
+    than 0 the first full minute of their hour, so the table stays small.
+    """
+
+    def hour(column: str) -> Column:
+        return F.when(F.col(column) == 0, 0).otherwise(F.floor(F.col(column) / 60) * 60 + 1).cast("int").alias(column)
+
+    def special(column: str) -> Column:
+        return F.when(F.col(column).isin(*[v for _, c, v in ISSUES if c == column]), F.col(column)).alias(column)
+
+    keys = [special("StartStn"), special("EndStation"), "SubSystem", "daytype", hour("EntTime"), hour("ExTime")]
+    return raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def endpoint_pairs(raw: DataFrame) -> DataFrame:
+    """Journeys counted (``rows``) by raw origin and destination value."""
+    return raw.groupBy("StartStn", "EndStation").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def _unpivot(wide: DataFrame, rows: list[Column], *keep: str) -> DataFrame:
     return wide.select(*keep, F.inline(F.array(*rows)))
 
@@ -58,9 +90,9 @@ def _counts_with_share(counts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def mode_counts(raw: DataFrame) -> DataFrame:
+def mode_counts(raw: DataFrame, rows: Column | int = 1) -> DataFrame:
     """Raw journeys per mode, with share of all rows and rank."""
-    counts = raw.groupBy(classify_mode_expr().alias("mode")).agg(F.count(F.lit(1)).alias("count"))
+    counts = raw.groupBy(classify_mode_expr().alias("mode")).agg(_total(rows).alias("count"))
     return _counts_with_share(counts, "mode")
 
 
@@ -70,14 +102,14 @@ def clean_mode_counts(rail: DataFrame) -> DataFrame:
     return _counts_with_share(counts, "mode")
 
 
-def zero_time_audit(raw: DataFrame) -> DataFrame:
+def zero_time_audit(raw: DataFrame, rows: Column | int = 1) -> DataFrame:
     """Rows with a zero entry or exit minute; zero exits split into bus and non-bus."""
     is_bus = classify_mode_expr() == F.lit(BUS)
     ex0 = F.col("ExTime") == 0
     agg = raw.agg(
-        F.count_if(F.col("EntTime") == 0).cast("long").alias("ent_zero"),
-        F.count_if(ex0).cast("long").alias("ex_zero"),
-        F.count_if(ex0 & is_bus).cast("long").alias("ex_zero_bus"),
+        _total(rows, F.col("EntTime") == 0).alias("ent_zero"),
+        _total(rows, ex0).alias("ex_zero"),
+        _total(rows, ex0 & is_bus).alias("ex_zero_bus"),
     )
     return agg.select(
         "ent_zero", "ex_zero", "ex_zero_bus", (F.col("ex_zero") - F.col("ex_zero_bus")).alias("ex_zero_non_bus")
@@ -93,32 +125,32 @@ ISSUES: tuple[tuple[str, str, str], ...] = (
 )
 
 
-def _issue_hits(raw: DataFrame) -> DataFrame:
+def _issue_hits(raw: DataFrame, rows: Column | int) -> DataFrame:
     return raw.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c) == F.lit(v)).alias(f"_i{i}") for i, (_, c, v) in enumerate(ISSUES)],
+        _total(rows).alias("_rows"),
+        *[_total(rows, F.col(c) == F.lit(v)).alias(f"_i{i}") for i, (_, c, v) in enumerate(ISSUES)],
     )
 
 
-def quality_issues(raw: DataFrame) -> DataFrame:
+def quality_issues(raw: DataFrame, rows: Column | int = 1) -> DataFrame:
     """Rows per known issue (a row may count twice), with share of all rows."""
-    rows = [
+    issues = [
         F.struct(F.lit(label).alias("issue"), F.col(f"_i{i}").cast("long").alias("count"))
         for i, (label, _, _) in enumerate(ISSUES)
     ]
-    out = _unpivot(_issue_hits(raw), rows, "_rows")
+    out = _unpivot(_issue_hits(raw, rows), issues, "_rows")
     return out.select("issue", "count", F.try_divide(F.col("count"), F.col("_rows")).cast("double").alias("share"))
 
 
-def raw_summary(raw: DataFrame) -> DataFrame:
+def raw_summary(raw: DataFrame, rows: Column | int = 1) -> DataFrame:
     """Rows, distinct modes and days, and the summed issue hits with their share.
 
     ``issue_hits`` adds overlapping issue counts and includes kept bus rows, so
     it is a count of hits, not of rows.
     """
-    hits = sum(F.count_if(F.col(c) == F.lit(v)) for _, c, v in ISSUES)
+    hits = sum(_total(rows, F.col(c) == F.lit(v)) for _, c, v in ISSUES)
     agg = raw.agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
+        _total(rows).alias("rows"),
         F.count_distinct(classify_mode_expr()).cast("long").alias("modes"),
         F.count_distinct("daytype").cast("long").alias("days"),
         hits.cast("long").alias("issue_hits"),
@@ -128,10 +160,10 @@ def raw_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def weekday_counts(raw: DataFrame) -> DataFrame:
+def weekday_counts(raw: DataFrame, rows: Column | int = 1) -> DataFrame:
     """Raw journeys per weekday, Monday to Sunday; an absent day is null, not 0."""
-    wide = raw.agg(*[F.count_if(F.col("daytype") == F.lit(d)).alias(d) for d in WEEKDAYS])
-    rows = [
+    wide = raw.agg(*[_total(rows, F.col("daytype") == F.lit(d)).alias(d) for d in WEEKDAYS])
+    days = [
         F.struct(
             F.lit(i + 1).alias("day_order"),
             F.lit(d).alias("daytype"),
@@ -140,11 +172,11 @@ def weekday_counts(raw: DataFrame) -> DataFrame:
         )
         for i, d in enumerate(WEEKDAYS)
     ]
-    out = _unpivot(wide, rows)
+    out = _unpivot(wide, days)
     return out.select(F.col("day_order").cast("int"), "daytype", "count", "is_weekend")
 
 
-def raw_hourly_profile(raw: DataFrame) -> DataFrame:
+def raw_hourly_profile(raw: DataFrame, rows: Column | int = 1) -> DataFrame:
     """Raw journeys by hour: bus by boarding hour, other modes by exit hour.
 
     Non-bus rows without an exit minute (0 or null) are left out, as are bus
@@ -156,7 +188,7 @@ def raw_hourly_profile(raw: DataFrame) -> DataFrame:
     return kept.groupBy(
         F.when(is_bus, F.lit("bus")).otherwise(F.lit("rail")).alias("network"),
         journey_hour_expr().alias("hour"),
-    ).agg(F.count(F.lit(1)).cast("long").alias("count"))
+    ).agg(_total(rows).alias("count"))
 
 
 # Raw endpoint values flagged as non-stations, per side.
@@ -164,14 +196,14 @@ ORIGIN_FLAGS: tuple[str, ...] = (BUS, UNSTARTED)
 DESTINATION_FLAGS: tuple[str, ...] = (UNFINISHED,)
 
 
-def top_raw_endpoints(raw: DataFrame, n: int = 20) -> DataFrame:
+def top_raw_endpoints(raw: DataFrame, n: int = 20, rows: Column | int = 1) -> DataFrame:
     """Most frequent raw origin and destination values, flagging non-station ones."""
 
     def side(column: str, label: str, flags: tuple[str, ...]) -> DataFrame:
         per = (
             raw.filter(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).cast("long").alias("count"))
+            .agg(_total(rows).alias("count"))
         )
         top = ranked(per, n, [F.desc("count"), F.asc("value")])
         return top.select(

@@ -138,6 +138,13 @@ def elbow_curve(
         return list(pool.map(inertia, list(ks)))
 
 
+def choose_k(curve: Sequence[tuple[int, float]]) -> int:
+    """The bend of an elbow curve: where it lies furthest below the straight line between its ends; of equal bends, the first."""
+    (first, high), (last, low) = curve[0], curve[-1]
+    below = {k: high + (low - high) * (k - first) / max(1, last - first) - inertia for k, inertia in curve}
+    return max(below, key=lambda k: (below[k], -k))
+
+
 def centroids(assigned: DataFrame, cols: Sequence[str] = Z) -> DataFrame:
     """Member means per cluster as an array column ``center``."""
     return assigned.groupBy("cluster").agg(F.array(*[F.avg(c) for c in cols]).alias("center"))

@@ -7,10 +7,11 @@ uncleaned export.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.operators import quality as q
 from farelens.plans.common import raw_journeys
-from farelens.session import new_run_dir
+from farelens.session import checkpointed, new_run_dir
 from farelens.sources.journeys import table_path, write_stage
 
 
@@ -51,7 +52,8 @@ def raw_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_raw_endpoints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most frequent raw origin and destination values."""
-    return q.top_raw_endpoints(raw_journeys(spark, source_dir))
+    pairs = checkpointed(q.endpoint_pairs(raw_journeys(spark, source_dir)))
+    return q.top_raw_endpoints(pairs, rows=F.col("rows"))
 
 
 def raw_profile_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,22 +61,25 @@ def raw_profile_report(spark: SparkSession, source_dir: str, out_dir: str | None
 
     The detail tables (columns, modes, zero times, weekdays, hours, endpoints,
     issues) are small aggregates written under ``out_dir`` (a fresh folder
-    under the shared checkpoint folder by default).
+    under the shared checkpoint folder by default). The journeys are scanned
+    three times: for the columns, and for two small tables of counts from which
+    all other figures come.
     """
     raw = raw_journeys(spark, source_dir)
     out = out_dir or new_run_dir(spark, "raw_profile")
+    table, pairs, rows = checkpointed(q.condensed(raw)), checkpointed(q.endpoint_pairs(raw)), F.col("rows")
     parts = {
-        "profile_columns": q.profile_columns(raw),
-        "mode_counts": q.mode_counts(raw),
-        "zero_time_audit": q.zero_time_audit(raw),
-        "weekday_counts": q.weekday_counts(raw),
-        "raw_hourly_profile": q.raw_hourly_profile(raw),
-        "top_raw_endpoints": q.top_raw_endpoints(raw),
-        "quality_issues": q.quality_issues(raw),
+        "profile_columns": profile_columns(spark, source_dir),
+        "mode_counts": q.mode_counts(table, rows),
+        "zero_time_audit": q.zero_time_audit(table, rows),
+        "weekday_counts": q.weekday_counts(table, rows),
+        "raw_hourly_profile": q.raw_hourly_profile(table, rows),
+        "top_raw_endpoints": q.top_raw_endpoints(pairs, rows=rows),
+        "quality_issues": q.quality_issues(table, rows),
     }
     for name, df in parts.items():
         write_stage(df.coalesce(1), f"{out}/{name}")
-    return q.raw_summary(raw)
+    return q.raw_summary(table, rows)
 
 
 _MODE = """CASE WHEN StartStn = 'Bus' THEN 'Bus'

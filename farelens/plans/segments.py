@@ -184,12 +184,20 @@ def demand_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def archetype_segmentation_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cluster, choose k, profile and name: writes each table, returns the named clusters with sizes."""
+    """Cluster, choose k, profile and name: writes each table, returns the named clusters with sizes.
+
+    The number of clusters is the bend of the elbow curve, which is written
+    with the choice marked.
+    """
     out = out_dir or new_run_dir(spark, "segmentation")
-    seg = segment(spark, source_dir)
+    inputs = model_inputs(spark, source_dir)
+    points = rg.materialise(sg.zscore_points(inputs.frame))
+    curve = sg.elbow_curve(points)
+    k = sg.choose_k(curve)
+    rows = [(n, inertia, n == k) for n, inertia in curve]
+    write_stage(spark.createDataFrame(rows, "k int, inertia double, chosen boolean").coalesce(1), f"{out}/elbow_curve")
+    seg = Segmentation(inputs, points, rg.materialise(sg.kmeans_stations(points, k)))
     write_stage(seg.clusters.select("station", "cluster", "distance"), f"{out}/kmeans_stations")
-    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("inertia", T.DoubleType())])
-    write_stage(spark.createDataFrame(sg.elbow_curve(seg.points), schema).coalesce(1), f"{out}/elbow_curve")
     profiles = profiles_of(seg)
     write_stage(profiles.coalesce(1), f"{out}/cluster_profiles")
     labels = sg.label_archetypes(spark.read.parquet(f"{out}/cluster_profiles"))

@@ -48,30 +48,32 @@ def read_journeys(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """
     if fmt == "csv":
         return read_journeys_csv(spark, path)
-    found = spark.read.format(fmt).load(path).columns
-    if missing := [name for name in RAW_NAMES if name not in found]:
+    found = spark.read.format(fmt).load(path)
+    if missing := [name for name in RAW_NAMES if name not in found.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(RAW_SCHEMA).format(fmt).load(path).select(*RAW_NAMES)
+    return found.select(*(F.col(f.name).cast(f.dataType) if found.schema[f.name].dataType != f.dataType else f.name for f in RAW_SCHEMA))
 
 
-def read_journeys_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_journeys_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Raw journeys from CSV files with a header row.
 
     The header is checked against the declared columns (a reordered file is an
     error, because Spark binds a schema by position), and the usual missing
     value tokens such as ``NA`` become null. A malformed integer is an error.
+    A field may hold line breaks, so one task reads each whole file. Where none
+    does, ``line_breaks=False`` lets large files be split among tasks.
     """
-    return read_typed_csv(spark, path, RAW_SCHEMA)
+    return read_typed_csv(spark, path, RAW_SCHEMA, line_breaks)
 
 
 #: Quotes as other tools write and read them: doubled inside quotes, and no other escape.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """CSV files with the header and the text or integer columns of ``schema``; missing-value tokens become null."""
     text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in schema.fieldNames()])
-    reader = spark.read.options(**CSV_OPTIONS, multiLine="true", enforceSchema="false", mode="FAILFAST", maxCharsPerColumn="-1")
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks, enforceSchema="false", mode="FAILFAST", maxCharsPerColumn="-1")
     raw = reader.schema(text_schema).csv(path)
     cols = []
     for field in schema.fields:

@@ -8,7 +8,9 @@ from collections import Counter
 import pandas as pd
 from helpers import table_dir
 
-from farelens.plans import common, od, station_reports
+from farelens.plans import common, od, profile, station_reports
+from farelens.plans.common import raw_journeys
+from farelens.sources.journeys import read_journeys_csv
 
 
 def _plan(df) -> str:
@@ -16,6 +18,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(df) -> int:
+    """How many times the plan reads a table's files."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+
 def test_station_features_scan_once_without_python(spark):
     plan = _plan(common.stations(spark, table_dir("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -57,3 +64,28 @@ def test_register_check_matches_brute_force(spark):
         key = fold(name)
         expected[name] = (dep.get(name, 0), arr.get(name, 0), first[key] if by_key.get(key) == 1 else None)
     assert got == expected
+
+
+def test_the_raw_profile_scans_the_journeys_three_times(spark, scratch, monkeypatch):
+    scans, real = [], profile.checkpointed
+
+    def counted(df):
+        scans.append(df)
+        return real(df)
+
+    monkeypatch.setattr(profile, "checkpointed", counted)
+    last = profile.raw_profile_report(spark, table_dir("sf0.001"), scratch)
+    assert len(scans) == 2 and all(scans_of(df) == 1 for df in scans)  # the third is that of the columns
+    assert scans_of(last) == scans_of(profile.top_raw_endpoints(spark, table_dir("sf0.001"))) == 0
+
+
+def test_large_csv_exports_are_split_among_tasks(spark, scratch):
+    raw_journeys(spark, table_dir("sf0.001")).coalesce(1).write.csv(f"{scratch}/csv", header=True, quoteAll=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        whole, split = (read_journeys_csv(spark, f"{scratch}/csv", line_breaks) for line_breaks in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.exceptAll(whole).isEmpty() and split.count() == whole.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.operators import influence
 from farelens.operators import network as n
 from farelens.operators import regression as rg
 from farelens.operators.flows import od_pair_totals
@@ -83,6 +84,11 @@ def unusual_station_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.select("station", *keys, "demand", expected.alias("expected"), "residual")
 
 
+def station_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the network's onward travel leads to each station."""
+    return influence.station_influence(checkpointed(od_pair_totals(od(spark, source_dir))))
+
+
 def conform_station_names(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean rail journeys with misspelt station names repaired; names without a match are written with their uses."""
     out = out_dir or new_run_dir(spark, "conformed")

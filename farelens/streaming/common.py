@@ -77,3 +77,18 @@ def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> Dat
     if n is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/snapshots/{n}")
+
+
+def run_snapshots(aggregate: DataFrame, state_dir: str) -> None:
+    """Bring a running aggregate up to date with everything available, and write its complete result as a snapshot.
+
+    Progress (offsets) and running results live under ``state_dir``; running
+    again with the same folder continues from the last finished batch.
+    """
+    run_available(
+        lambda: aggregate.writeStream.outputMode("complete")
+        .foreachBatch(snapshot_sink(f"{state_dir}/result"))
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -19,7 +19,7 @@ from farelens.operators.cleaning import clean_journeys
 from farelens.operators.temporal import densify
 from farelens.schema import RAW_SCHEMA
 from farelens.session import new_run_dir
-from farelens.streaming.common import latest_snapshot, one_file_glob, read_stream, run_available, snapshot_sink
+from farelens.streaming.common import latest_snapshot, one_file_glob, read_stream, run_snapshots
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -91,14 +91,7 @@ def run_journey_aggregate(
     again with the same folder continues from the last finished batch.
     """
     raw = read_stream(spark, source, RAW_SCHEMA, max_files_per_trigger)
-    agg = aggregate(clean_journeys(raw))
-    run_available(
-        lambda: agg.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_sink(f"{state_dir}/result"))
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    run_snapshots(aggregate(clean_journeys(raw)), state_dir)
 
 
 def hourly_result(spark: SparkSession, state_dir: str) -> DataFrame:

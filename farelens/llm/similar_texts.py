@@ -175,17 +175,22 @@ def compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def further_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One more step of each path, to the least members in ``STEPS`` slots that the path selects."""
+    """One more step of each path, to the least members in ``STEPS`` pairs of slots that the path selects.
+
+    One slot holds a byte, which sets that aren't alike often share by chance; two seldom agree.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
         path = batch.column("path").to_numpy().view(np.uint64)
         sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SLOTS)
         begin = mix(path + SEEDS[0])
-        for k in range(STEPS):  # an odd stride never selects a slot twice
-            slot = ((begin + np.uint64(k) * (begin >> np.uint64(32) | np.uint64(1))) % np.uint64(SLOTS)).astype(np.int64)
-            member = sketch[np.arange(len(path)), slot].astype(np.uint64)
-            on = mix(path * SEEDS[1] + slot.astype(np.uint64) * np.uint64(256) + member)
+        for k in range(0, 2 * STEPS, 2):
+            on = path
+            for j in (k, k + 1):  # an odd stride never selects a slot twice
+                slot = ((begin + np.uint64(j) * (begin >> np.uint64(32) | np.uint64(1))) % np.uint64(SLOTS)).astype(np.int64)
+                member = sketch[np.arange(len(path)), slot].astype(np.uint64)
+                on = mix(on * SEEDS[1] + slot.astype(np.uint64) * np.uint64(256) + member)
             columns = [batch.column("doc_id"), batch.column("group"), pa.array(on.view(np.int64)), batch.column("n")]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "group", "path", "before"])
 

@@ -234,6 +234,8 @@ def meetings(sets: DataFrame) -> DataFrame:
         large = met.where(~done)
         if large.isEmpty():
             return found
+        groups = components(found).select(F.col("id").alias("doc_id"), "root")  # what this round has connected isn't compared again
+        large = large.join(groups, "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id")).drop("root")
         on = checkpointed(large.join(sketch, "doc_id").mapInArrow(further_paths, "doc_id bigint, group bigint, path bigint, before bigint"))
 
 

@@ -16,7 +16,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -206,13 +206,39 @@ def first_meetings(on: DataFrame, sets: DataFrame) -> DataFrame:
     return met.where(alike("sketch_a", "sketch_b")).select("a", "b")
 
 
+def blocks_of(count: Column) -> Column:
+    """How many blocks that many sets are dealt to."""
+    return F.when(count <= BUCKET, 1).otherwise(F.ceil(count / BLOCK)).cast("int")
+
+
+def within_paths(rows: DataFrame) -> DataFrame:
+    """Keys on which each two sets of a path (``path``, ``doc_id``, ``group``) meet, in blocks where they are many."""
+    sizes = rows.groupBy("path").agg(blocks_of(F.count("*")).alias("blocks"))
+    placed = rows.join(sizes, "path").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.select(F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")).alias("key"), "doc_id", "group")
+
+
+def beside_groups(rows: DataFrame) -> DataFrame:
+    """Keys on which each member of a group (``main``) meets each other set that shares a path with the group, once for all paths."""
+    member = F.col("group") == F.col("main")
+    rows = rows.select("main", "doc_id", "group").distinct()
+    sizes = rows.groupBy("main").agg(blocks_of(F.count_if(member)).alias("members"), blocks_of(F.count_if(~member)).alias("others"))
+    own, across = F.when(member, F.col("members")).otherwise(F.col("others")), F.when(member, F.col("others")).otherwise(F.col("members"))
+    placed = rows.join(sizes, "main").withColumn("block", F.pmod(F.xxhash64("doc_id"), own).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), across - 1)))
+    places = F.when(member, F.struct("block", "other")).otherwise(F.struct(F.col("other").alias("block"), F.col("block").alias("other")))
+    return placed.select(F.xxhash64("main", places, F.lit("group")).alias("key"), "doc_id", "group")
+
+
 def meetings(sets: DataFrame) -> DataFrame:
     """Pairs of sets with a common path and alike sketches; they connect all such sets.
 
     All sets on a path are compared, except those connected by their first
     meetings. Where they are many, each goes on by further steps until few are
-    left together. Sets that stay together, such as those of many near copies,
-    are compared block by block.
+    left together. Sets that stay together are compared block by block. If half
+    of them are one group, such as many near copies, the others are compared
+    with that group apart from the path, since they share many paths with it.
     """
     path = F.explode(F.array_distinct("paths")).alias("path")
     found = checkpointed(first_meetings(sets.select("doc_id", path), sets))
@@ -221,15 +247,15 @@ def meetings(sets: DataFrame) -> DataFrame:
     sketch = grouped.select("doc_id", "sketch")
     on = grouped.select("doc_id", "group", path, F.lit(None).cast("bigint").alias("before"))
     while True:
-        sizes = on.groupBy("path").agg(F.count("*").alias("n"), F.max("before").alias("before"), F.min("group").alias("a"), F.max("group").alias("b"))
-        sizes = sizes.where("a < b").drop("a", "b")  # a single group is connected already
+        sizes = on.groupBy("path", "group").agg(F.count("*").alias("n"), F.max("before").alias("before")).groupBy("path")
+        sizes = sizes.agg(F.sum("n").alias("n"), F.max("before").alias("before"), F.max(F.struct("n", "group")).alias("most"), F.count("*").alias("groups"))
+        main = F.when((F.col("n") > BUCKET) & (F.col("most.n") >= F.col("n") / 2), F.col("most.group")).alias("main")
+        sizes = sizes.where("groups > 1").select("path", "n", "before", main)  # a single group is connected already
         met = checkpointed(on.select("doc_id", "group", "path").join(sizes, "path"))
         done = (F.col("n") <= BUCKET) | F.coalesce(F.col("n") > F.col("before") / 2, F.lit(False))
-        blocks = F.when(F.col("n") <= BUCKET, 1).otherwise(F.ceil(F.col("n") / BLOCK)).cast("int")
-        placed = met.where(done).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-        placed = placed.join(sketch, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        key = F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")).alias("key")
-        rows = placed.select(key, "doc_id", "group", "sketch").repartition("key").sortWithinPartitions("key")
+        rest = met.where(done & (F.col("main").isNull() | (F.col("group") != F.col("main")))).select("path", "doc_id", "group")
+        placed = within_paths(rest).union(beside_groups(met.where(done & F.col("main").isNotNull())))
+        rows = placed.join(sketch, "doc_id").select("key", "doc_id", "group", "sketch").repartition("key").sortWithinPartitions("key")
         found = found.union(checkpointed(rows.mapInArrow(compare_buckets, "a bigint, b bigint").distinct()))
         large = met.where(~done)
         if large.isEmpty():

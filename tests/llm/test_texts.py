@@ -117,6 +117,23 @@ def test_near_copies_made_of_frequent_passages(spark, monkeypatch):
     assert sum(found[ids[k]] == found[ids[2000 + k]] for k in range(100)) >= 99
 
 
+def test_texts_beside_a_large_group_are_compared_with_all_of_it(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BUCKET", 16)
+    monkeypatch.setattr(similar_texts, "BLOCK", 16)
+    notice = made_up(60, 1)
+    texts = [f"{notice} {made_up(40, 2)} end{k} of it" for k in range(150)]  # near copies
+    texts += [f"{notice} {made_up(50, 10 + k)}" for k in range(60)]  # the same notice before other words
+    texts += [f"{texts[150 + k]} end{k} of it" for k in range(60)]
+    found = similar_texts.group_similar(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {k: 0 if k < 150 else k if k < 210 else k - 60 for k in range(270)}
+    rows = [(1, k, 1) for k in range(100)] + [(1, k, k) for k in range(100, 150)]
+    placed = similar_texts.beside_groups(spark.createDataFrame(rows, "main bigint, doc_id bigint, group bigint")).collect()
+    keys = {}
+    for r in placed:
+        keys.setdefault(r.doc_id, set()).add(r.key)
+    assert all(keys[a] & keys[b] for a in range(100) for b in range(100, 150))
+
+
 @pytest.mark.parametrize("edges", [[(k, k + 1) for k in range(40)], [(5, 1), (5, 2)], [(9, 9), (None, 3)], [(k % 7, k) for k in range(60)]])
 def test_components(spark, edges):
     group: dict[int, set] = {}

@@ -1,11 +1,11 @@
 """An n-gram language model of words: interpolated modified Kneser-Ney, counted, stored and applied in shards.
 
-A word in its context is one 64-bit number: 48 bits hash the word, 16 bits the
-word before it. Sorted arrays of these numbers with their counts are the
-model, and each shard is a range of them. So all contexts of a word lie
-together, and what is known per context has a fixed size. Texts are scored
-where the shards are: each worker maps one into memory and looks up the words
-that all texts send there.
+The model counts each word after the word before it. Pairs of words and single
+words are sorted arrays of 64-bit hashes, cut into shards of equal ranges of
+hashes, so that no word is too frequent for one shard. A block of texts asks
+each shard once for the distinct words and pairs that it holds; the workers map
+their shards into memory and send back counts, from which the block's texts get
+their probabilities.
 """
 
 from __future__ import annotations
@@ -20,22 +20,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.texts import documents, fold, slices, words
+from farelens.llm.texts import documents, fold, pair, slices, words
 from farelens.session import new_run_dir
 
-CONTEXTS = 1 << 16
-LOW = np.uint64(CONTEXTS - 1)
 BEGIN, END = np.uint64(0x5BD1E995A3C59AC3), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Tokens sorted at once.
 BATCH = 2_000_000
-
-
-def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word in its context, an end after each text included, and the text it is in."""
-    found = words(texts)
-    word = np.insert(found.hash, found.first[1:], END)
-    before = np.insert(found.hash, found.first[:-1], BEGIN)
-    return word & ~LOW | before >> np.uint64(48), np.repeat(np.arange(len(texts)), np.diff(found.first) + 1)
+#: Characters of training text for which there is at least one shard.
+SHARD_TEXT = 1 << 27
+#: What is kept per word: its count, how many words it follows, its count as the word before, and how many words follow it once, twice, more often.
+FACTS = 6
+MODEL = "part int, shard int, keys binary, facts binary, tally array<bigint>"
+MODEL_NAMES = ["part", "shard", "keys", "facts", "tally"]
+WORD_PART, PAIR_PART = -2, -1
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -60,80 +57,129 @@ def from_steps(data: bytes) -> np.ndarray:
 
 
 def cuts(values: np.ndarray, shards: int) -> np.ndarray:
-    """Where each shard begins in sorted numbers, and where the last ends."""
-    limits = np.array([(k << 48) // shards << 16 for k in range(shards)], np.uint64)
+    """Where each shard begins in sorted hashes, and where the last ends."""
+    limits = np.array([(k << 64) // shards for k in range(shards)], np.uint64)
     return np.append(np.searchsorted(values, limits), len(values))
 
 
-def merged(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct numbers, sorted, and the sum of the counts of each."""
-    order = np.argsort(values)
-    values, counts = values[order], counts[order]
-    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, int)
-    return values[first], np.add.reduceat(counts, first) if len(first) else counts
+def starts(values: np.ndarray) -> np.ndarray:
+    """Where each distinct value begins in sorted ones."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, int)
 
 
 def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-    """The grams of about ``BATCH`` tokens at a time, for each the number of its row, and the first column of these rows."""
+    """The tokens of about ``BATCH`` at a time, an end after each text included, the length of each text, and the first column."""
     held: list[tuple] = []
-    row = tokens = 0
+    tokens = 0
     for batch in batches:
         for part in slices(batch):
-            gram, text = grams(part.column("text"))
-            held.append((gram, text + row, part.column(0)))
-            row, tokens = row + part.num_rows, tokens + len(gram)
+            found = words(part.column("text"))
+            held.append((np.insert(found.hash, found.first[1:], END), np.diff(found.first) + 1, part.column(0)))
+            tokens += len(held[-1][0])
             if tokens >= BATCH:
                 yield joined(held)
-                held, row, tokens = [], 0, 0
+                held, tokens = [], 0
     if held:
         yield joined(held)
 
 
 def joined(held: list[tuple]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The parts of each of three columns in one."""
-    gram, text, first = zip(*held)
-    return np.concatenate(gram), np.concatenate(text), pa.concat_arrays(first)
+    token, length, first = zip(*held)
+    return np.concatenate(token), np.concatenate(length), pa.concat_arrays(first)
 
 
-def train(docs: DataFrame, path: str) -> None:
-    """Count all words of ``text`` in their contexts and write the model's shards to ``path``.
+def words_before(token: np.ndarray, length: np.ndarray, begin: int | np.uint64 = BEGIN) -> np.ndarray:
+    """The token before each one, ``begin`` for the first of a text."""
+    before = np.roll(token, 1)
+    before[np.cumsum(length) - length] = begin
+    return before
 
-    There are as many shards as ``spark.sql.shuffle.partitions``; each keeps
-    that number in ``of``. A null text counts as an empty one, which is an end only.
-    """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gram, _, _ in gathered(batches):
-            gram, n = np.unique(gram, return_counts=True)
-            at = cuts(gram, shards)
-            full = [k for k in range(shards) if at[k] < at[k + 1]]
-            parts = [[steps(gram[at[k] : at[k + 1]]) for k in full], [packed(n[at[k] : at[k + 1]].astype(np.uint32)) for k in full]]
-            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *(pa.array(p, pa.binary()) for p in parts)], SHARD)
+def tally(counts: np.ndarray) -> list[int]:
+    """How many counts there are, their sum, and how many are 1, 2, 3 and 4."""
+    return [int(x) for x in (np.count_nonzero(counts), counts.sum(), *((counts == k).sum() for k in range(1, 5)))]
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in groupby(rows_of(batches), key=lambda r: r[0]):
-            gram = n = None
-            for _, g, c in rows:
-                new = from_steps(g), unpacked(c, np.uint32).astype(np.int64)
-                gram, n = new if gram is None else (np.append(gram, new[0]), np.append(n, new[1]))
-            gram, n = merged(gram, n)
-            columns = [pa.array([shard], pa.int32()), pa.array([steps(gram)], pa.binary()), pa.array([packed(n)], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, SHARD)
 
-    schema = "shard int, grams binary, counts binary"
-    parts = docs.select("text").mapInArrow(count, schema)
-    merged_parts = parts.repartitionById(shards, "shard").mapInArrow(merge, schema)
-    merged_parts.withColumn("of", F.lit(shards)).write.parquet(path)
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows as tuples, each made only when it is its turn."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield tuple(c[k].as_py() for c in batch.columns)
 
 
-SHARD = ["shard", "grams", "counts"]
+def word_facts(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of distinct pairs, sorted, and what the pairs say about each of them."""
+    names, at = np.unique(np.concatenate([word, before]), return_inverse=True)
+    second, first = at[: len(word)], at[len(word) :]
+    facts = [(second, n), (second, None), (first, n), (first[n == 1], None), (first[n == 2], None), (first[n > 2], None)]
+    return names, np.stack([np.bincount(a, w, len(names)).astype(np.int64) for a, w in facts])
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Rows as tuples."""
-    for batch in batches:
-        yield from zip(*(c.to_pylist() for c in batch.columns))
+def train(docs: DataFrame, path: str) -> None:
+    """Count all words of ``text`` after the words before them and write the model's shards to ``path``.
+
+    There are as many shards as ``spark.sql.shuffle.partitions``, or more for
+    a long text. A null text counts as an empty one, which is an end only.
+    """
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_TEXT)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for token, length, _ in gathered(batches):
+            before = words_before(token, length)
+            both, at, n = np.unique(pair(before, token), return_index=True, return_counts=True)
+            cut = cuts(both, shards)
+            for k in np.flatnonzero(np.diff(cut)).tolist():
+                own, many = at[cut[k] : cut[k + 1]], n[cut[k] : cut[k + 1]]
+                order = np.argsort(before[own])  # near numbers take less room
+                row = k, steps(before[own][order]), packed(token[own][order]), packed(many[order].astype(np.uint32))
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["shard", "before", "word", "n"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in groupby(rows_of(batches), key=lambda r: r[0]):
+            parts = [(from_steps(b), unpacked(w, np.uint64), unpacked(n, np.uint32).astype(np.int64)) for _, b, w, n in rows]
+            before, word, n = (np.concatenate(x) for x in zip(*parts))
+            del parts
+            both = pair(before, word)
+            order = np.argsort(both)
+            first = starts(both[order])
+            n, own = np.add.reduceat(n[order], first), order[first]
+            yield model_row(PAIR_PART, shard, both[own], n, tally(n))
+            names, facts = word_facts(before[own], word[own], n)
+            cut = cuts(names, shards)
+            for k in np.flatnonzero(np.diff(cut)).tolist():
+                yield model_row(WORD_PART, k, names[cut[k] : cut[k + 1]], facts[:, cut[k] : cut[k + 1]], None)
+
+    def merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in groupby(rows_of(batches), key=lambda r: r[1]):
+            names, facts = zip(*((from_steps(r[2]), unpacked(r[3], np.int64).reshape(FACTS, -1)) for r in rows))
+            names, facts = np.concatenate(names), np.concatenate(facts, 1)
+            order = np.argsort(names)
+            first = starts(names[order])
+            facts = np.add.reduceat(facts[:, order], first, 1)
+            yield model_row(WORD_PART, shard, names[order][first], facts, [*tally(facts[1]), int(facts[0].sum())])
+
+    parts = docs.select("text").mapInArrow(count, "shard bigint, before binary, word binary, n binary")
+    merged = parts.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard").mapInArrow(merge, MODEL)
+    merged.withColumn("of", F.lit(shards)).write.partitionBy("part").parquet(f"{path}/counted")
+    counted = spark.read.schema(f"{MODEL}, of int").parquet(f"{path}/counted")
+    found = counted.where(F.col("part") == WORD_PART).select(MODEL_NAMES).repartitionById(shards, "shard").sortWithinPartitions("shard")
+    found.mapInArrow(merge_words, MODEL).withColumn("of", F.lit(shards)).write.parquet(f"{path}/words")
+
+
+def model_row(part: int, shard: int, keys: np.ndarray, facts: np.ndarray, sums: list[int] | None) -> pa.RecordBatch:
+    """One row of the model: sorted hashes, what is known about each, and sums over all."""
+    columns = [pa.array([part], pa.int32()), pa.array([shard], pa.int32()), pa.array([steps(keys)], pa.binary())]
+    columns += [pa.array([packed(np.ascontiguousarray(facts).ravel())], pa.binary()), pa.array([sums], pa.list_(pa.int64()))]
+    return pa.RecordBatch.from_arrays(columns, MODEL_NAMES)
+
+
+def read_model(spark: SparkSession, path: str) -> DataFrame:
+    """All shards of the model at ``path``."""
+    pairs = spark.read.schema(f"{MODEL}, of int").parquet(f"{path}/counted").where(F.col("part") == PAIR_PART)
+    return pairs.unionByName(spark.read.schema(f"{MODEL}, of int").parquet(f"{path}/words"))
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -145,62 +191,22 @@ def discounts(n: np.ndarray) -> np.ndarray:
 
 
 class Smoothing:
-    """What all shards share: the size of the training text, discounts, and for each context its tokens and what was taken off."""
+    """What all probabilities share: the size of the training text, and what is taken off counts."""
 
     def __init__(self, model: DataFrame):
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, g, c in rows_of(batches):
-                gram, n = from_steps(g), unpacked(c, np.int64)
-                context, kind = (gram & LOW).astype(np.int64), np.minimum(n, 4)
-                table = np.zeros((CONTEXTS + 1, 5), np.int64)
-                table[:-1, 0] = np.bincount(context, n, CONTEXTS)
-                for k in range(1, 5):
-                    table[:-1, k] = np.bincount(context[kind == k], minlength=CONTEXTS)
-                spread = np.unique(gram >> np.uint64(16), return_counts=True)[1]
-                table[-1] = [len(spread), *((spread == k).sum() for k in range(1, 5))]  # the last row is about words
-                full = np.flatnonzero(table.any(1))
-                yield pa.RecordBatch.from_arrays([pa.array(full), *(pa.array(x) for x in table[full].T)], ["at", *COUNTS])
-
-        rows = model.select(SHARD).mapInArrow(tally, "at bigint, " + ", ".join(f"{c} bigint" for c in COUNTS))
-        found = rows.groupBy("at").agg(*(F.sum(c).alias(c) for c in COUNTS)).toArrow()
-        table = np.zeros((CONTEXTS + 1, 5), np.int64)
-        table[found["at"].to_numpy()] = np.stack([found[c].to_numpy() for c in COUNTS], 1)
-        by_context, (self.n_words, *spread) = table[:-1], table[-1]
-        self.n_tokens, self.n_grams = int(by_context[:, 0].sum()), int(by_context[:, 1:].sum())
-        self.off, self.word_off = discounts(by_context[:, 1:].sum(0)), discounts(np.array(spread))
-        self.tokens = by_context[:, 0].astype(np.float64)
-        self.taken = by_context[:, 1:] @ self.off[[1, 2, 3, 3]]
-        more = self.n_words - sum(spread[:2])
-        self.words_taken = float(self.word_off[1:] @ [spread[0], spread[1], more])
-
-
-COUNTS = ["tokens", "once", "twice", "thrice", "more"]
+        rows = model.select("part", F.posexplode("tally").alias("k", "n")).groupBy("part", "k").agg(F.sum("n").alias("n")).collect()
+        sums = {(r.part, r.k): r.n for r in rows}
+        self.n_pairs, _, *pairs = (sums.get((PAIR_PART, k), 0) for k in range(6))
+        self.n_words, _, *spread, self.n_tokens = (sums.get((WORD_PART, k), 0) for k in range(7))
+        self.off, self.word_off = discounts(np.array(pairs)), discounts(np.array(spread))
+        self.words_taken = float(self.word_off[1:] @ [spread[0], spread[1], self.n_words - sum(spread[:2])])
 
-
-class Shard:
-    """A shard of the model, mapped into memory from scratch files that end with the task."""
-
-    def __init__(self, grams: bytes, counts: bytes, shared: Smoothing):
-        self.shared = shared
-        gram = from_steps(grams)
-        n = unpacked(counts, np.int64)
-        first = np.flatnonzero(np.append(True, gram[1:] >> np.uint64(16) != gram[:-1] >> np.uint64(16))) if len(gram) else np.zeros(0, int)
-        self.grams, self.counts = mapped(gram), mapped(n)
-        self.words, self.spread = mapped(gram[first] >> np.uint64(16)), mapped(np.diff(first, append=len(gram)))
-        self.totals = mapped(np.add.reduceat(n, first) if len(first) else n)
-
-    def logs(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each gram: log10 of the model's probability, and of the smoothed share of the word; whether the word is known."""
-        s = self.shared
-        n, _ = look_up(self.grams, gram, self.counts)
-        spread, known = look_up(self.words, gram >> np.uint64(16), self.spread)
-        total, _ = look_up(self.words, gram >> np.uint64(16), self.totals)
-        rest = s.words_taken / max(s.n_grams, 1) if s.n_grams else 1.0
-        word = (spread - s.word_off[np.minimum(spread, 3)]) / max(s.n_grams, 1) + rest / (s.n_words + 1)
-        context = (gram & LOW).astype(np.int64)
-        tokens = s.tokens[context]
-        p = np.where(tokens > 0, (n - s.off[np.minimum(n, 3)] + s.taken[context] * word) / np.maximum(tokens, 1), word)
-        return np.log10(p), np.log10((total + 0.5) / (s.n_tokens + 0.5 * (s.n_words + 1))), known
+    def logs(self, n: np.ndarray, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For tokens, from the counts of their pairs and the facts on both words: log10 of the probability, and of the word's smoothed share."""
+        rest = self.words_taken / self.n_pairs if self.n_pairs else 1.0
+        alone = (word[1] - self.word_off[np.minimum(word[1], 3)]) / max(self.n_pairs, 1) + rest / (self.n_words + 1)
+        p = np.where(before[2] > 0, (n - self.off[np.minimum(n, 3)] + self.off[1:] @ before[3:] * alone) / np.maximum(before[2], 1), alone)
+        return np.log10(p), np.log10((word[0] + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
 
 
 def mapped(values: np.ndarray) -> np.ndarray:
@@ -213,13 +219,18 @@ def mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, values.dtype, "r", shape=values.shape)
 
 
-def look_up(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each wanted key, 0 if it is missing, and whether it is there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    there = keys[at] == wanted
-    return np.where(there, values[at], 0), there
+class Shard:
+    """Sorted hashes and the facts on each, mapped into memory from scratch files that end with the task."""
+
+    def __init__(self, keys: bytes = b"", facts: bytes = b"", rows: int = 1):
+        self.keys, self.facts = mapped(from_steps(keys)), mapped(unpacked(facts, np.int64)).reshape(rows, -1)
+
+    def look_up(self, wanted: np.ndarray) -> np.ndarray:
+        """The facts on each wanted hash, 0 where it is missing."""
+        if not len(self.keys):
+            return np.zeros((len(self.facts), len(wanted)), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.facts[:, at], 0)
 
 
 def score(docs: DataFrame, path: str) -> DataFrame:
@@ -231,63 +242,65 @@ def score(docs: DataFrame, path: str) -> DataFrame:
     training text) and ``score``. Null counts as an empty text.
     """
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
-    model = spark.read.parquet(path)
+    model = read_model(spark, path)
     shards = (model.select("of").first() or (1,))[0]
     smoothing = Smoothing(model)
-    shared = spark.sparkContext.broadcast(smoothing)
+    names = ["block", "part", "shard", "words", "pairs", "lengths", "ids"]
+    schema = f"block bigint, part int, shard int, words binary, pairs binary, lengths binary, ids array<{kind}>"
+
+    def row(ids: pa.Array, *values) -> pa.RecordBatch:
+        """A row for a shard, or of a block itself with its ``ids``."""
+        types = pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()
+        columns = [pa.array([v], t) for v, t in zip(values, types)]
+        return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)], names)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for gram, text, ids in gathered(batches):
-            order = np.argsort(gram)
-            gram, text = gram[order], text[order].astype(np.uint32)
-            at = cuts(gram, shards)
-            full = np.flatnonzero(np.diff(at)).tolist()
-            sent = [steps(gram[at[k] : at[k + 1]]) for k in full], [packed(text[at[k] : at[k + 1]]) for k in full]
-            yield asked_rows(full, *sent, block, ids.slice(0, 0))
-            yield asked_rows([block % shards], [None], [None], block, ids)
+        for token, length, ids in gathered(batches):
+            both = np.unique(pair(words_before(token, length), token))
+            known, code = np.unique(np.append(token, BEGIN), return_inverse=True)
+            lengths = packed(length.astype(np.uint32))
+            yield row(ids, block, -1, block % shards, steps(known), packed(code.astype(np.uint32)), lengths)
+            a, b = cuts(known, shards), cuts(both, shards)
+            for k in np.flatnonzero(np.diff(a) + np.diff(b)).tolist():
+                yield row(ids[:0], block, k, k, steps(known[a[k] : a[k + 1]]), steps(both[b[k] : b[k + 1]]), None)
             block += 1
 
-    def asked_rows(to: list[int], gram: list, text: list, block: int, ids: pa.Array) -> pa.RecordBatch:
-        lists = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(to), pa.int32()), ids)
-        columns = [pa.array(to, pa.int32()), pa.array(gram, pa.binary()), pa.array(text, pa.binary()), pa.array([block] * len(to))]
-        return pa.RecordBatch.from_arrays([*columns, lists], [*SHARD, "block", "ids"])
-
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = None
+        own = {WORD_PART: Shard(rows=FACTS), PAIR_PART: Shard()}
         for batch in batches:
             for k in range(batch.num_rows):
-                _, gram, other, block, ids = (c.slice(k, 1) for c in batch.columns)
-                if not block[0].is_valid:  # the shard of the model comes first
-                    own = Shard(gram[0].as_py(), other[0].as_py(), shared.value)
-                    continue
-                texts = sums = None
-                if gram[0].is_valid:
-                    own = own or Shard(b"", b"", shared.value)
-                    text, where = np.unique(unpacked(other[0].as_py(), np.uint32), return_inverse=True)
-                    model_log, base_log, known = own.logs(from_steps(gram[0].as_py()))
-                    sums = b"".join(np.bincount(where, w, len(text)).astype(float).tobytes() for w in (None, known, base_log, model_log))
-                    texts = text.tobytes()
-                columns = [block, pa.array([texts], pa.binary()), pa.array([sums], pa.binary()), ids]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "texts", "sums", "ids"])
+                one = batch.slice(k, 1)
+                block, part, shard, asked, pairs = (one.column(c)[0].as_py() for c in names[:5])
+                if block is None:  # the shards of the model come first
+                    own[part] = Shard(asked, pairs, FACTS if part == WORD_PART else 1)
+                elif part < 0:
+                    yield one
+                else:
+                    facts, n = own[WORD_PART].look_up(from_steps(asked)), own[PAIR_PART].look_up(from_steps(pairs))
+                    yield row(one.column("ids").flatten(), block, part, shard, packed(facts.ravel()), packed(n[0].astype(np.uint32)), None)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (tuple(c.slice(k, 1) for c in b.columns) for b in batches for k in range(b.num_rows))
-        for _, parts in groupby(rows, key=lambda r: r[0][0].as_py()):
-            _, _, _, ids = next(parts)  # the ids of a block come first
-            total = np.zeros((4, len(ids.flatten())))
-            for _, texts, sums, _ in parts:
-                text = np.frombuffer(texts[0].as_py(), np.uint32)
-                total[:, text] += np.frombuffer(sums[0].as_py()).reshape(4, -1)
-            counts = [pa.array(np.rint(t).astype(np.int64)) for t in total[:2]]
-            yield pa.RecordBatch.from_arrays([ids.flatten(), *counts, *map(pa.array, total[2:])], ["doc_id", *SUMS])
-
-    lists = f"block bigint, ids array<{kind}>"
-    asked = docs.select("doc_id", "text").mapInArrow(ask, f"shard int, grams binary, counts binary, {lists}")
-    none = [F.lit(None).cast("bigint").alias("block"), F.lit(None).cast(f"array<{kind}>").alias("ids")]
-    together = model.select(*SHARD, *none).union(asked).repartitionById(shards, "shard").sortWithinPartitions(F.col("block").isNotNull())
-    answers = together.mapInArrow(answer, f"block bigint, texts binary, sums binary, ids array<{kind}>")
-    by_block = answers.repartition(shards, "block").sortWithinPartitions("block", F.col("texts").isNotNull())
+        rows = (b.slice(k, 1) for b in batches for k in range(b.num_rows))
+        for _, parts in groupby(rows, key=lambda r: r.column("block")[0].as_py()):
+            own = next(parts)  # the block itself comes first, then the answers in the order of hashes
+            known, code, length = (own.column(c)[0].as_py() for c in ("words", "pairs", "lengths"))
+            known, code, length = from_steps(known), unpacked(code, np.uint32), unpacked(length, np.uint32).astype(np.int64)
+            answers = [(unpacked(r.column("words")[0].as_py(), np.int64).reshape(FACTS, -1), unpacked(r.column("pairs")[0].as_py(), np.uint32)) for r in parts]
+            facts, n = np.concatenate([a for a, _ in answers], 1), np.concatenate([b for _, b in answers]).astype(np.int64)
+            code, before = code[:-1], words_before(code[:-1], length, code[-1])
+            both, first, at = np.unique(pair(known[before], known[code]), return_index=True, return_inverse=True)
+            model_log, _ = smoothing.logs(n, facts[:, code[first]], facts[:, before[first]])
+            _, base_log = smoothing.logs(np.zeros(len(known), int), facts, facts)
+            begin = np.cumsum(length) - length
+            sums = [np.add.reduceat(x, begin) for x in ((facts[0] > 0)[code].astype(np.int64), base_log[code], model_log[at])]
+            yield pa.RecordBatch.from_arrays([own.column("ids").flatten(), *map(pa.array, (length, *sums))], ["doc_id", *SUMS])
+
+    asked = docs.select("doc_id", "text").mapInArrow(ask, schema)
+    none = {"block": "bigint", "lengths": "binary", "ids": f"array<{kind}>"}
+    stored = model.withColumnsRenamed({"keys": "words", "facts": "pairs"}).withColumns({c: F.lit(None).cast(t) for c, t in none.items()})
+    together = stored.select(names).union(asked).repartitionById(shards, "shard").sortWithinPartitions(F.col("block").isNotNull())
+    by_block = together.mapInArrow(answer, schema).repartition(shards, "block").sortWithinPartitions("block", "part")
     out = by_block.mapInArrow(add, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
     return out.withColumn("train_tokens", F.lit(smoothing.n_tokens).cast("bigint"))
 

@@ -179,19 +179,46 @@ def test_language_model(spark, docs, empty):
     assert all(math.isfinite(r.score) for r in language_model.score(docs, none).collect())
 
 
-def test_probabilities_of_all_words_add_up(spark):
-    texts = ["a b a b c", "b a c d a", "a b", "", "c c c a b e f"] * 3 + ["x y z a"]
-    path = new_run_dir(spark, "test_model")
-    language_model.train(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string"), path)
-    model = spark.read.parquet(path)
-    smoothing = language_model.Smoothing(model)
-    shards = [language_model.Shard(r.grams, r.counts, smoothing) for r in model.collect()]
-    for context in ("a", "c", "never seen"):
-        gram, _ = language_model.grams(pa.array([f"{context.split()[0]} {w}" for w in "abcdefxyz?"]))
-        gram = np.append(gram[1::3], gram[2] & ~language_model.LOW | gram[1] & language_model.LOW)
-        # the shard that knows a word gives its probability; the others treat it as unknown, which is never likelier
-        total = sum(max(10 ** s.logs(np.array([g]))[0][0] for s in shards) for g in gram)
-        assert total == pytest.approx(1)
+def kneser_ney(texts: list[str]):
+    """log10 of the probability of a text under interpolated modified Kneser-Ney, in plain Python, and of a word after another."""
+    sentences = [["<s>", *t.split(), "</s>"] for t in texts]
+    pairs = Counter(p for s in sentences for p in zip(s, s[1:]))
+    spread, total = Counter(w for _, w in pairs), Counter()
+    after: dict[str, Counter] = {}
+    for (v, w), n in pairs.items():
+        total[v] += n
+        after.setdefault(v, Counter())[min(n, 3)] += 1
+
+    def off(counts) -> list[float]:
+        n = [sum(c == k for c in counts) for k in range(1, 5)]
+        if 0 in n:
+            return [0, 0.5, 0.75, 1.0]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *(min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.05), k + 0.95) for k in range(3))]
+
+    pair_off, word_off = off(pairs.values()), off(spread.values())
+
+    def chance(v: str, w: str) -> float:
+        taken = sum(word_off[min(c, 3)] for c in spread.values())
+        alone = (spread[w] - word_off[min(spread[w], 3)] + taken / (len(spread) + 1)) / len(pairs)
+        if v not in total:
+            return alone
+        n = pairs[v, w]
+        return (n - pair_off[min(n, 3)] + sum(pair_off[k] * c for k, c in after[v].items()) * alone) / total[v]
+
+    return (lambda t: sum(math.log10(chance(v, w)) for v, w in zip(["<s>", *t.split()], [*t.split(), "</s>"]))), chance, [*spread, "?"]
+
+
+def test_scores_equal_a_plain_kneser_ney_model(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BATCH", 500)
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 400}" for _ in range(rng.randrange(60))) for _ in range(120)]
+    log, chance, known = kneser_ney(texts[:90])
+    assert all(sum(chance(v, w) for w in known) == pytest.approx(1) for v in ("<s>", "w1", "w7", "never seen"))
+    rows = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string").repartition(3)
+    language_model.train(rows.where("doc_id < 90"), path := new_run_dir(spark, "test_model"))
+    found = {r.doc_id: r.score for r in language_model.score(rows, path).collect()}
+    assert found == pytest.approx({k: log(t) for k, t in enumerate(texts)})
 
 
 def test_languages(spark, docs, empty):

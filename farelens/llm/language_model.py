@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,8 @@ from farelens.llm.texts import documents, fold, pair, slices, words
 from farelens.session import new_run_dir
 
 BEGIN, END = np.uint64(0x5BD1E995A3C59AC3), np.uint64(0xC2B2AE3D27D4EB4F)
+#: The bits of a pair's hash that are kept; the others would only take room.
+PAIR_BITS = ~np.uint64(0xFF)
 #: Tokens sorted at once.
 BATCH = 2_000_000
 #: Characters of training text for which there is at least one shard.
@@ -35,15 +36,22 @@ MODEL_NAMES = ["part", "shard", "keys", "facts", "tally"]
 WORD_PART, PAIR_PART = -2, -1
 
 
+ZSTD = pa.Codec("zstd", 1)
+
+
 def packed(values: np.ndarray) -> bytes:
-    """Integers byte by byte, the first bytes of all before the second ones, so that the shuffle compresses them."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Integers in little room: the first bytes of all before the second ones, compressed, after the size they had."""
+    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
+    return len(planes).to_bytes(8, "little") + ZSTD.compress(planes, asbytes=True)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
     """The integers that were packed."""
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    size = int.from_bytes(data[:8], "little")
+    if not size:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(ZSTD.decompress(data[8:], size), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def steps(values: np.ndarray) -> bytes:
@@ -83,6 +91,13 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         yield joined(held)
 
 
+def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
+    """What ``gathered`` gives, with a number of its own in the whole table; ``source`` is the partition of the table."""
+    full = (b for b in batches if b.num_rows)
+    for first in full:
+        yield from enumerate(gathered(chain([first], full)), first.column("source")[0].as_py() << 32)
+
+
 def joined(held: list[tuple]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The parts of each of three columns in one."""
     token, length, first = zip(*held)
@@ -96,6 +111,11 @@ def words_before(token: np.ndarray, length: np.ndarray, begin: int | np.uint64 =
     return before
 
 
+def pairs_of(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of each word after the word before it."""
+    return pair(before, word) & PAIR_BITS
+
+
 def tally(counts: np.ndarray) -> list[int]:
     """How many counts there are, their sum, and how many are 1, 2, 3 and 4."""
     return [int(x) for x in (np.count_nonzero(counts), counts.sum(), *((counts == k).sum() for k in range(1, 5)))]
@@ -129,20 +149,25 @@ def train(docs: DataFrame, path: str) -> None:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for token, length, _ in gathered(batches):
             before = words_before(token, length)
-            both, at, n = np.unique(pair(before, token), return_index=True, return_counts=True)
+            both, at, n = np.unique(pairs_of(before, token), return_index=True, return_counts=True)
             cut = cuts(both, shards)
             for k in np.flatnonzero(np.diff(cut)).tolist():
                 own, many = at[cut[k] : cut[k + 1]], n[cut[k] : cut[k + 1]]
-                order = np.argsort(before[own])  # near numbers take less room
-                row = k, steps(before[own][order]), packed(token[own][order]), packed(many[order].astype(np.uint32))
-                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["shard", "before", "word", "n"])
+                names, code = np.unique(np.concatenate([before[own], token[own]]), return_inverse=True)
+                order = np.argsort(code[: len(own)])  # near numbers take less room
+                numbers = np.diff(code[: len(own)][order], prepend=0), code[len(own) :][order], many[order]
+                row = k, steps(names), *(packed(x.astype(np.uint32)) for x in numbers)
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["shard", "names", "before", "word", "n"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(rows_of(batches), key=lambda r: r[0]):
-            parts = [(from_steps(b), unpacked(w, np.uint64), unpacked(n, np.uint32).astype(np.int64)) for _, b, w, n in rows]
+            parts = []
+            for _, names, *numbers in rows:
+                names, (step, second, n) = from_steps(names), (unpacked(x, np.uint32) for x in numbers)
+                parts.append((names[np.cumsum(step)], names[second], n.astype(np.int64)))
             before, word, n = (np.concatenate(x) for x in zip(*parts))
             del parts
-            both = pair(before, word)
+            both = pairs_of(before, word)
             order = np.argsort(both)
             first = starts(both[order])
             n, own = np.add.reduceat(n[order], first), order[first]
@@ -161,7 +186,7 @@ def train(docs: DataFrame, path: str) -> None:
             facts = np.add.reduceat(facts[:, order], first, 1)
             yield model_row(WORD_PART, shard, names[order][first], facts, [*tally(facts[1]), int(facts[0].sum())])
 
-    parts = docs.select("text").mapInArrow(count, "shard bigint, before binary, word binary, n binary")
+    parts = docs.select("text").mapInArrow(count, "shard bigint, names binary, before binary, word binary, n binary")
     merged = parts.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard").mapInArrow(merge, MODEL)
     merged.withColumn("of", F.lit(shards)).write.partitionBy("part").parquet(f"{path}/counted")
     counted = spark.read.schema(f"{MODEL}, of int").parquet(f"{path}/counted")
@@ -239,7 +264,9 @@ def score(docs: DataFrame, path: str) -> DataFrame:
     One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
     ``n_tokens`` and ``n_known`` (words in the training text), ends included,
     ``train_tokens``, ``base_score`` (each word by its smoothed share of the
-    training text) and ``score``. Null counts as an empty text.
+    training text) and ``score``. Null counts as an empty text. ``docs`` is
+    read twice and must give the same rows in the same order, as tables do;
+    otherwise the job fails.
     """
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     model = read_model(spark, path)
@@ -254,17 +281,18 @@ def score(docs: DataFrame, path: str) -> DataFrame:
         columns = [pa.array([v], t) for v, t in zip(values, types)]
         return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)], names)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for token, length, ids in gathered(batches):
-            both = np.unique(pair(words_before(token, length), token))
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, (token, length, ids) in numbered(batches):
             known, code = np.unique(np.append(token, BEGIN), return_inverse=True)
-            lengths = packed(length.astype(np.uint32))
-            yield row(ids, block, -1, block % shards, steps(known), packed(code.astype(np.uint32)), lengths)
+            yield row(ids, block, -1, None, steps(known), packed(code.astype(np.uint32)), packed(length.astype(np.uint32)))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, (token, length, ids) in numbered(batches):
+            both = np.unique(pairs_of(words_before(token, length), token))
+            known = np.unique(np.append(token, BEGIN))
             a, b = cuts(known, shards), cuts(both, shards)
             for k in np.flatnonzero(np.diff(a) + np.diff(b)).tolist():
                 yield row(ids[:0], block, k, k, steps(known[a[k] : a[k + 1]]), steps(both[b[k] : b[k + 1]]), None)
-            block += 1
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = {WORD_PART: Shard(rows=FACTS), PAIR_PART: Shard()}
@@ -274,8 +302,6 @@ def score(docs: DataFrame, path: str) -> DataFrame:
                 block, part, shard, asked, pairs = (one.column(c)[0].as_py() for c in names[:5])
                 if block is None:  # the shards of the model come first
                     own[part] = Shard(asked, pairs, FACTS if part == WORD_PART else 1)
-                elif part < 0:
-                    yield one
                 else:
                     facts, n = own[WORD_PART].look_up(from_steps(asked)), own[PAIR_PART].look_up(from_steps(pairs))
                     yield row(one.column("ids").flatten(), block, part, shard, packed(facts.ravel()), packed(n[0].astype(np.uint32)), None)
@@ -289,18 +315,22 @@ def score(docs: DataFrame, path: str) -> DataFrame:
             answers = [(unpacked(r.column("words")[0].as_py(), np.int64).reshape(FACTS, -1), unpacked(r.column("pairs")[0].as_py(), np.uint32)) for r in parts]
             facts, n = np.concatenate([a for a, _ in answers], 1), np.concatenate([b for _, b in answers]).astype(np.int64)
             code, before = code[:-1], words_before(code[:-1], length, code[-1])
-            both, first, at = np.unique(pair(known[before], known[code]), return_index=True, return_inverse=True)
+            both, first, at = np.unique(pairs_of(known[before], known[code]), return_index=True, return_inverse=True)
+            if (len(n), facts.shape[1]) != (len(both), len(known)):
+                raise ValueError("the documents changed between two readings")
             model_log, _ = smoothing.logs(n, facts[:, code[first]], facts[:, before[first]])
             _, base_log = smoothing.logs(np.zeros(len(known), int), facts, facts)
             begin = np.cumsum(length) - length
             sums = [np.add.reduceat(x, begin) for x in ((facts[0] > 0)[code].astype(np.int64), base_log[code], model_log[at])]
             yield pa.RecordBatch.from_arrays([own.column("ids").flatten(), *map(pa.array, (length, *sums))], ["doc_id", *SUMS])
 
-    asked = docs.select("doc_id", "text").mapInArrow(ask, schema)
+    texts = docs.select("doc_id", "text", F.spark_partition_id().cast("bigint").alias("source"))
+    asked = texts.mapInArrow(ask, schema)
     none = {"block": "bigint", "lengths": "binary", "ids": f"array<{kind}>"}
     stored = model.withColumnsRenamed({"keys": "words", "facts": "pairs"}).withColumns({c: F.lit(None).cast(t) for c, t in none.items()})
     together = stored.select(names).union(asked).repartitionById(shards, "shard").sortWithinPartitions(F.col("block").isNotNull())
-    by_block = together.mapInArrow(answer, schema).repartition(shards, "block").sortWithinPartitions("block", "part")
+    answers = together.mapInArrow(answer, schema)
+    by_block = answers.union(texts.mapInArrow(blocks, schema)).repartition(shards, "block").sortWithinPartitions("block", "part")
     out = by_block.mapInArrow(add, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
     return out.withColumn("train_tokens", F.lit(smoothing.n_tokens).cast("bigint"))
 

@@ -250,14 +250,15 @@ def meetings(sets: DataFrame) -> DataFrame:
         sizes = on.groupBy("path", "group").agg(F.count("*").alias("n"), F.max("before").alias("before")).groupBy("path")
         sizes = sizes.agg(F.sum("n").alias("n"), F.max("before").alias("before"), F.max(F.struct("n", "group")).alias("most"), F.count("*").alias("groups"))
         main = F.when((F.col("n") > BUCKET) & (F.col("most.n") >= F.col("n") / 2), F.col("most.group")).alias("main")
-        sizes = sizes.where("groups > 1").select("path", "n", "before", main)  # a single group is connected already
+        left = F.when(main.isNull(), F.col("n")).otherwise(F.col("n") - F.col("most.n")).alias("n")
+        sizes = sizes.where("groups > 1").select("path", left, "before", main)  # a single group is connected already
         met = checkpointed(on.select("doc_id", "group", "path").join(sizes, "path"))
         done = (F.col("n") <= BUCKET) | F.coalesce(F.col("n") > F.col("before") / 2, F.lit(False))
-        rest = met.where(done & (F.col("main").isNull() | (F.col("group") != F.col("main")))).select("path", "doc_id", "group")
-        placed = within_paths(rest).union(beside_groups(met.where(done & F.col("main").isNotNull())))
+        rest = met.where(F.col("main").isNull() | (F.col("group") != F.col("main")))
+        placed = within_paths(rest.where(done).select("path", "doc_id", "group")).union(beside_groups(met.where("main is not null")))
         rows = placed.join(sketch, "doc_id").select("key", "doc_id", "group", "sketch").repartition("key").sortWithinPartitions("key")
         found = found.union(checkpointed(rows.mapInArrow(compare_buckets, "a bigint, b bigint").distinct()))
-        large = met.where(~done)
+        large = rest.where(~done)
         if large.isEmpty():
             return found
         groups = components(found).select(F.col("id").alias("doc_id"), "root")  # what this round has connected isn't compared again

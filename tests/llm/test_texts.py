@@ -154,6 +154,41 @@ def test_repeated_passages(docs, empty):
     assert passages.find_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize(("length", "changed"), [(51, 0), (51, 1), (60, 1), (64, 1), (100, 2)])
+def test_slightly_changed_passages_are_found(spark, length, changed):
+    rows, where = [], {}
+    for k in range(0, 200, 2):
+        shared = made_up(length, 5000 + k).split()
+        other = list(shared)
+        for n in range(changed):
+            other[(n + 1) * length // (changed + 1)] = "changed"  # evenly spread, where it hurts most
+        for doc, passage in ((k, shared), (k + 1, other)):
+            rows.append((doc, f"{made_up(80, 6000 + doc)} {' '.join(passage)} {made_up(80, 7000 + doc)}"))
+            where[doc] = (80, 80 + length)
+    found = passages.find_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len({r.doc_id for r in found}) >= 198
+    assert all(-2 <= r.start - where[r.doc_id][0] <= 12 and -12 <= r.end - where[r.doc_id][1] <= 2 for r in found)
+
+
+def test_short_copies_are_found_whole(spark):
+    rows = [(2 * k + n, made_up(32 + k % 30, 8000 + k)) for k in range(60) for n in (0, 1)]
+    found = passages.find_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in found if r.removed} == set(range(1, 120, 2))
+    assert len({r.cluster for r in found}) == 60
+
+
+def test_variants_of_a_passage_unlike_the_first_one_are_compared(spark):
+    opening = made_up(26, 1)  # a frequent phrase, each time before another text
+    rows = [(k, f"{made_up(60, 100 + k)} {opening} {made_up(60, 200 + k)}") for k in range(50)]
+    for k in range(50, 90, 2):
+        rest = made_up(25, 300 + k)
+        rows += [(k + n, f"{made_up(60, 400 + k + n)} {opening} {rest} {made_up(60, 500 + k + n)}") for n in (0, 1)]
+    found = passages.find_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    cluster = {r.doc_id: r.cluster for r in found}
+    assert set(cluster) == set(range(50, 90))
+    assert all(cluster[k] == cluster[k + 1] for k in range(50, 90, 2)) and len(set(cluster.values())) == 20
+
+
 def test_any_51_words_hold_a_whole_paragraph():
     shared = made_up(51, 7)
     for seed in range(40):

@@ -451,11 +451,14 @@ def station_register_check(rail: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def conform_names(rail: DataFrame, check: DataFrame) -> DataFrame:
-    """Replace both ends by the registered name that :func:`station_register_check` found for them; other names stay."""
+    """Replace both ends by the registered name that :func:`station_register_check` found for them; other names stay.
+
+    The repaired spellings are few, whatever the number of journeys, so they are sent to every task and no journey is shuffled.
+    """
     columns = rail.columns
     for column in ("StartStn", "EndStation"):
         found = check.where("registered_as is not null").select(F.col("name").alias(column), F.col("registered_as").alias("_found"))
-        rail = rail.join(found, column, "left").withColumn(column, F.coalesce("_found", column)).drop("_found")
+        rail = rail.join(F.broadcast(found), column, "left").withColumn(column, F.coalesce("_found", column)).drop("_found")
     return rail.select(*columns)
 
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import glob
 import unicodedata
 from collections import Counter
 
 import pandas as pd
+from fixtures import FOURTEEN, raw_frame
 from helpers import table_dir
 
-from farelens.plans import common, od, profile, station_reports
+from farelens.operators.cleaning import clean_journeys
+from farelens.operators.stations import conform_names
+from farelens.plans import cleaning, common, od, profile, station_reports
 from farelens.plans.common import raw_journeys
+from farelens.sources import journeys as journeys_source
 from farelens.sources.journeys import read_journeys_csv
 
 
@@ -89,3 +94,16 @@ def test_large_csv_exports_are_split_among_tasks(spark, scratch):
         assert split.exceptAll(whole).isEmpty() and split.count() == whole.count()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_journeys_are_not_shuffled_to_repair_their_names(spark):
+    journeys = raw_frame(spark, [("Mon", "LUL", "a", "B", 400, 420)])
+    check = spark.createDataFrame([("a", "A")], "name string, registered_as string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the names were estimated to be many
+    try:
+        found = conform_names(journeys, check)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.select("StartStn", "EndStation").collect() == [("A", "B")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -91,6 +91,10 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATIONS_SCHEMA).parquet(path).select("station", "zone", "codes")
 
 
+#: Rows of a written CSV file at most. A field may hold line breaks, so one task reads each whole file.
+CSV_ROWS = 200_000
+
+
 def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
     """Read back a stage table written by :func:`write_stage`."""
     reader = spark.read.format(fmt)
@@ -111,7 +115,7 @@ def write_stage(
     """Write a stage table, replacing an earlier version at ``path``."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

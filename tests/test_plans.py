@@ -107,3 +107,10 @@ def test_journeys_are_not_shuffled_to_repair_their_names(spark):
         assert found.select("StartStn", "EndStation").collect() == [("A", "B")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_csv_files_have_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(journeys_source, "CSV_ROWS", 5, raising=False)
+    journeys_source.write_stage(raw_frame(spark, FOURTEEN), f"{scratch}/csv", "csv")
+    files = glob.glob(f"{scratch}/csv/*.csv")
+    assert sorted(len(open(f).readlines()) for f in files) == [5, 6, 6]  # with the header

@@ -18,11 +18,14 @@ def write_clean_split(clean_df: DataFrame, out_dir: str) -> dict[str, str]:
     """Write clean journeys as one table partitioned by ``network``.
 
     The two networks land in separate folders (``network=bus`` and
-    ``network=rail``) from a single pass with no shuffle; readers that filter
-    on ``network`` prune to their folder. Returns the paths of both outputs.
+    ``network=rail``); readers that filter on ``network`` prune to their
+    folder. Each has a pass of its own, since a single one would sort all
+    journeys by network, on disk where memory is short. Returns the paths of
+    both outputs.
     """
     path = f"{out_dir}/clean"
-    write_stage(clean_df, path, partition_by=("network",))
+    for network in ("bus", "rail"):
+        write_stage(clean_df.filter(F.col("network") == network).drop("network"), f"{path}/network={network}")
     return {"bus": f"{path}/network=bus", "rail": f"{path}/network=rail", "all": path}
 
 
@@ -37,8 +40,8 @@ def read_clean(spark: SparkSession, path: str, network: str | None = None) -> Da
 def clean_and_split_journeys(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw journeys, write bus and rail separately, and return the clean rows.
 
-    The cleaning audit is taken as observed metrics of the same write, so the
-    raw journeys are scanned once; it is written beside the journeys. The
+    The cleaning audit is taken as observed metrics of the same write, without
+    a scan of its own; it is written beside the journeys. The
     written tables are checked to read back with the declared schema and the
     row counts the audit saw. The returned frame reads the written tables, so
     later steps start from them.

@@ -114,3 +114,10 @@ def test_csv_files_have_a_bounded_number_of_rows(spark, scratch, monkeypatch):
     journeys_source.write_stage(raw_frame(spark, FOURTEEN), f"{scratch}/csv", "csv")
     files = glob.glob(f"{scratch}/csv/*.csv")
     assert sorted(len(open(f).readlines()) for f in files) == [5, 6, 6]  # with the header
+
+
+def test_clean_journeys_are_written_without_a_sort(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(cleaning, "write_stage", lambda df, path, **options: written.append((path, df.count(), options)))
+    cleaning.write_clean_split(clean_journeys(raw_frame(spark, FOURTEEN)), scratch)
+    assert written == [(f"{scratch}/clean/network=bus", 2, {}), (f"{scratch}/clean/network=rail", 8, {})]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import itertools
 import math
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 from farelens.llm import contamination, fingerprints, language_model, languages, passages, personal_data, pieces, quality
 from farelens.llm import similar_texts, token_counts
 from farelens.llm.components import components
-from farelens.session import new_run_dir
+from farelens.session import checkpointed, free_shuffle_files, new_run_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, pieces string, n_chars bigint"
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -189,6 +190,52 @@ def test_variants_of_a_passage_unlike_the_first_one_are_compared(spark):
     assert all(cluster[k] == cluster[k + 1] for k in range(50, 90, 2)) and len(set(cluster.values())) == 20
 
 
+def test_rows_with_equal_ids_are_one_document(spark):
+    rows = [(k // 2, made_up(90, 900 + k // 4)) for k in range(40)]  # each row twice, each text in two documents
+    found = passages.find_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7)).collect()
+    assert sorted((r.doc_id, r.removed) for r in found) == [(k, k % 2 == 1) for k in range(20)]
+    alone = spark.createDataFrame([(k // 2, made_up(90, 900 + k // 2)) for k in range(20)], "doc_id bigint, text string").repartition(7)
+    assert passages.find_repeats(alone).count() == 0
+
+
+def test_repeated_words_are_found_across_batches():
+    rng = random.Random(8)
+    seeds = sorted((rng.randrange(12), rng.randrange(9), rng.randrange(4)) for _ in range(60))  # key, document, first word
+    key, doc, at = (np.array(c, np.int64) for c in zip(*seeds))
+    columns = [key, key * 100 + doc % 2, (doc % 3 << 32) | at, doc, np.zeros(60, np.int32)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in passages.SEEDS.split(", ")])
+    expected = {s[1:] for s in seeds if any(o[0] == s[0] and o[1:] != s[1:] for o in seeds)}
+    results = []
+    for size in (1, 7, 60):
+        found = passages.repeated(batch.slice(k, size) for k in range(0, 60, size))
+        results.append(sorted(tuple(r.values()) for part in found for r in part.to_pylist()))
+    assert results[0] == results[1] == results[2]
+    assert {r[:2] for r in results[0]} == expected
+
+
+def test_runs_that_two_texts_share():
+    one, two = np.random.default_rng(3).integers(0, 30, (2, 50, 20), np.uint32)
+    for found, x, y in zip(passages.shared(one, two), (one, two), (two, one)):
+        assert found.tolist() == [[bool(run) and run in other for run in row] for row, other in zip(x.tolist(), y.tolist())]
+
+
+def test_files_of_finished_steps_are_deleted(spark):
+    folders = list(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[str]:
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before = files()
+    checkpointed(spark.range(1000).repartition("id"))
+    made = files() - before
+    assert made
+    until = time.monotonic() + 30
+    while made & files() and time.monotonic() < until:
+        free_shuffle_files(spark)
+        time.sleep(0.5)
+    assert not made & files()
+
+
 def test_any_51_words_hold_a_whole_paragraph():
     shared = made_up(51, 7)
     for seed in range(40):

@@ -56,6 +56,7 @@ EXPORT_DELIVERY_SESSIONS_SQL = """
 WITH m AS (SELECT DISTINCT received_at FROM export_lines),
 g AS (SELECT received_at, coalesce(received_at - lag(received_at) OVER (ORDER BY received_at) >= INTERVAL 1 HOUR, true) AS begins FROM m),
 d AS (SELECT received_at, sum(begins::INT) OVER (ORDER BY received_at) AS delivery FROM g)
-SELECT min(received_at) AS started_at, max(received_at) AS ended_at, count(DISTINCT file_name) AS files, count(*) AS lines
+SELECT min(received_at) AT TIME ZONE 'UTC' AS started_at, max(received_at) AT TIME ZONE 'UTC' AS ended_at,
+    count(DISTINCT file_name) AS files, count(*) AS lines
 FROM export_lines JOIN d USING (received_at) GROUP BY delivery
 """
